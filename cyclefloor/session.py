@@ -69,3 +69,14 @@ def new_run_id() -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """Default output folder of a job under the session's work folder."""
     return os.path.join(work_dir(spark), name) if "://" not in work_dir(spark) else f"{work_dir(spark)}/{name}"
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` by checkpointing it to the session's shared work folder.
+
+    Used where one expensive frame feeds several branches of a plan (a self-join, several sinks),
+    so the branches read the saved rows instead of recomputing them. Executors lost later do not
+    force a recomputation, because the rows are in reliable storage.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -67,3 +67,41 @@ def make_flagger(value: str, theta: str, peak: str, trough: str):
         return pdf
 
     return flag
+
+
+def realtime_floor(levels: list[float], thetas: list[float | None]) -> list[float | None]:
+    """The hard-bounded floor at each position ``t`` as estimated from positions ``0..t`` only.
+
+    ``thetas[t]`` is the threshold of the truncated series. Every peak of a truncated series lies at
+    least two rows before its end, so the floor at ``t`` is the tail of the estimate: the last
+    peak's level for one peak, else the line through the last peak along the chord slope of the
+    last two peaks, capped at the level and raised to 0. No peak gives no floor.
+    """
+    out: list[float | None] = []
+    for t in range(len(levels)):
+        th = thetas[t]
+        peaks, _ = scan(levels[: t + 1], None if th is None or math.isnan(th) else float(th))
+        if not peaks:
+            out.append(None)
+            continue
+        vm = levels[peaks[-1]]
+        if len(peaks) == 1:
+            f = vm
+        else:
+            xm, xp = float(peaks[-1]), float(peaks[-2])
+            slope = (vm - levels[peaks[-2]]) / (xm - xp)
+            f = vm + (float(t) - xm) * slope
+        out.append(max(min(f, levels[t]), 0.0))
+    return out
+
+
+def make_realtime(value: str, theta: str, out: str):
+    """A grouped-map function adding the real-time floor ``out`` to one series."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos", kind="stable").reset_index(drop=True)
+        thetas = [None if pd.isna(v) else float(v) for v in pdf[theta].tolist()]
+        pdf[out] = pd.array(realtime_floor(pdf[value].astype("float64").tolist(), thetas), dtype="Float64")
+        return pdf
+
+    return run

@@ -20,7 +20,8 @@ Anchors are the rows flagged as peaks, with their own level: ``(x_i, v_i), i = 1
 Plan shape: the anchors of a series (bounded by the series length, itself bounded by the quarters
 it spans) are gathered with a whole-series window, the system is solved once per series with
 Spark's ``aggregate`` higher-order function, and each row finds its piece from a running anchor
-count. Everything runs in the JVM, in the partitioning the series already has.
+count. Everything runs in the JVM, in the partitioning the series already has. Array reads use ``get``,
+which gives null past the end, so a series with too few anchors yields nulls, not errors.
 """
 
 from __future__ import annotations
@@ -32,26 +33,26 @@ from pyspark.sql import functions as F
 
 from cyclefloor.operators.series import _keys, running, whole_series
 
-# Edges e_0 .. e_m of the spline pieces (0-based arrays; _xs[k - 1] is x_k).
+# Edges e_0 .. e_m of the spline pieces (0-based arrays; get(_xs, k - 1) is x_k).
 _EDGES = """
 CASE WHEN _m >= 3 THEN transform(sequence(0, _m), k ->
-  CASE WHEN k <= 1 THEN _xs[0]
-       WHEN k >= _m - 1 THEN _xs[_m - 1]
-       ELSE (_xs[k - 1] + _xs[k]) / 2 END) END
+  CASE WHEN k <= 1 THEN get(_xs, 0)
+       WHEN k >= _m - 1 THEN get(_xs, _m - 1)
+       ELSE (get(_xs, k - 1) + get(_xs, k)) / 2 END) END
 """
 
 # Coefficients of the anchor equations j = 2 .. m-1 at x = x_j, on piece j.
 _ROWS = """
 CASE WHEN _m >= 3 AND _first THEN transform(sequence(2, _m - 1), j -> named_struct(
-  'a', (_e[j] - _xs[j - 1]) * (_e[j] - _xs[j - 1]) / ((_e[j] - _e[j - 2]) * (_e[j] - _e[j - 1])),
-  'c', (_xs[j - 1] - _e[j - 1]) * (_xs[j - 1] - _e[j - 1]) / ((_e[j + 1] - _e[j - 1]) * (_e[j] - _e[j - 1])),
-  'v', _vs[j - 1])) END
+  'a', (get(_e, j) - get(_xs, j - 1)) * (get(_e, j) - get(_xs, j - 1)) / ((get(_e, j) - get(_e, j - 2)) * (get(_e, j) - get(_e, j - 1))),
+  'c', (get(_xs, j - 1) - get(_e, j - 1)) * (get(_xs, j - 1) - get(_e, j - 1)) / ((get(_e, j + 1) - get(_e, j - 1)) * (get(_e, j) - get(_e, j - 1))),
+  'v', get(_vs, j - 1))) END
 """
 
 # Thomas forward sweep; row 1 is q_1 = v_1, so cp starts at 0 and dp at v_1.
 _FORWARD = """
 CASE WHEN _m >= 3 AND _first THEN aggregate(_rows,
-  named_struct('cp', array(CAST(0 AS DOUBLE)), 'dp', array(_vs[0])),
+  named_struct('cp', array(CAST(0 AS DOUBLE)), 'dp', array(get(_vs, 0))),
   (acc, r) -> named_struct(
     'cp', concat(acc.cp, array(r.c / ((1D - r.a - r.c) - r.a * element_at(acc.cp, -1)))),
     'dp', concat(acc.dp, array((r.v - r.a * element_at(acc.dp, -1))
@@ -60,47 +61,47 @@ CASE WHEN _m >= 3 AND _first THEN aggregate(_rows,
 
 # Back substitution from q_m = v_m down to q_1.
 _BACK = """
-CASE WHEN _m >= 3 AND _first THEN aggregate(sequence(_m - 1, 1, -1), array(_vs[_m - 1]),
-  (q, i) -> concat(array(_fw.dp[i - 1] - _fw.cp[i - 1] * q[0]), q)) END
+CASE WHEN _m >= 3 AND _first THEN aggregate(sequence(_m - 1, 1, -1), array(get(_vs, _m - 1)),
+  (q, i) -> concat(array(get(_fw.dp, i - 1) - get(_fw.cp, i - 1) * q[0]), q)) END
 """
 
 # The spline piece of a row: from the number of anchors at or before it (_i).
 _PIECE = """
 CASE WHEN _m >= 3 THEN least(greatest(
-  CASE WHEN _i <= 1 THEN 2 WHEN _x < _e[_i] THEN _i ELSE _i + 1 END, 2), _m - 1) END
+  CASE WHEN _i <= 1 THEN 2 WHEN _x < get(_e, _i) THEN _i ELSE _i + 1 END, 2), _m - 1) END
 """
 
 _QUADRATIC = """
-CASE WHEN _m >= 3 AND _x >= _xs[0] AND _x <= _xs[_m - 1] THEN
+CASE WHEN _m >= 3 AND _x >= get(_xs, 0) AND _x <= get(_xs, _m - 1) THEN
   coalesce(_anchor,
-    (_e[_j] - _x) * (_e[_j] - _x) / ((_e[_j] - _e[_j - 2]) * (_e[_j] - _e[_j - 1])) * _q[_j - 2]
-    + (1D - (_e[_j] - _x) * (_e[_j] - _x) / ((_e[_j] - _e[_j - 2]) * (_e[_j] - _e[_j - 1]))
-          - (_x - _e[_j - 1]) * (_x - _e[_j - 1]) / ((_e[_j + 1] - _e[_j - 1]) * (_e[_j] - _e[_j - 1])))
-      * _q[_j - 1]
-    + (_x - _e[_j - 1]) * (_x - _e[_j - 1]) / ((_e[_j + 1] - _e[_j - 1]) * (_e[_j] - _e[_j - 1])) * _q[_j])
+    (get(_e, _j) - _x) * (get(_e, _j) - _x) / ((get(_e, _j) - get(_e, _j - 2)) * (get(_e, _j) - get(_e, _j - 1))) * get(_q, _j - 2)
+    + (1D - (get(_e, _j) - _x) * (get(_e, _j) - _x) / ((get(_e, _j) - get(_e, _j - 2)) * (get(_e, _j) - get(_e, _j - 1)))
+          - (_x - get(_e, _j - 1)) * (_x - get(_e, _j - 1)) / ((get(_e, _j + 1) - get(_e, _j - 1)) * (get(_e, _j) - get(_e, _j - 1))))
+      * get(_q, _j - 1)
+    + (_x - get(_e, _j - 1)) * (_x - get(_e, _j - 1)) / ((get(_e, _j + 1) - get(_e, _j - 1)) * (get(_e, _j) - get(_e, _j - 1))) * get(_q, _j))
 END
 """
 
 _LINEAR = """
-CASE WHEN _m >= 2 AND _x >= _xs[0] AND _x <= _xs[_m - 1] THEN
-  CASE WHEN _x = _xs[_i - 1] THEN _vs[_i - 1]
-       ELSE (_vs[_i] - _vs[_i - 1]) / (_xs[_i] - _xs[_i - 1]) * (_x - _xs[_i - 1]) + _vs[_i - 1] END
+CASE WHEN _m >= 2 AND _x >= get(_xs, 0) AND _x <= get(_xs, _m - 1) THEN
+  CASE WHEN _x = get(_xs, _i - 1) THEN get(_vs, _i - 1)
+       ELSE (get(_vs, _i) - get(_vs, _i - 1)) / (get(_xs, _i) - get(_xs, _i - 1)) * (_x - get(_xs, _i - 1)) + get(_vs, _i - 1) END
 END
 """
 
 _CARRY = """
-CASE WHEN _m >= 1 AND _x >= _xs[0] THEN
-  CASE WHEN _x >= _xs[_m - 1] THEN _vs[_m - 1] ELSE _linear END
+CASE WHEN _m >= 1 AND _x >= get(_xs, 0) THEN
+  CASE WHEN _x >= get(_xs, _m - 1) THEN get(_vs, _m - 1) ELSE _linear END
 END
 """
 
-_HEAD = "CASE WHEN _m >= 2 THEN (_vs[1] - _vs[0]) / (_xs[1] - _xs[0]) END"
-_TAIL = "CASE WHEN _m >= 2 THEN (_vs[_m - 1] - _vs[_m - 2]) / (_xs[_m - 1] - _xs[_m - 2]) END"
+_HEAD = "CASE WHEN _m >= 2 THEN (get(_vs, 1) - get(_vs, 0)) / (get(_xs, 1) - get(_xs, 0)) END"
+_TAIL = "CASE WHEN _m >= 2 THEN (get(_vs, _m - 1) - get(_vs, _m - 2)) / (get(_xs, _m - 1) - get(_xs, _m - 2)) END"
 
 _EXTENDED = """
-CASE WHEN _m = 1 THEN _vs[0]
-     WHEN _m >= 2 AND _x < _xs[0] THEN _vs[0] - (_xs[0] - _x) * _head
-     WHEN _m >= 2 AND _x > _xs[_m - 1] THEN _vs[_m - 1] + (_x - _xs[_m - 1]) * _tail
+CASE WHEN _m = 1 THEN get(_vs, 0)
+     WHEN _m >= 2 AND _x < get(_xs, 0) THEN get(_vs, 0) - (get(_xs, 0) - _x) * _head
+     WHEN _m >= 2 AND _x > get(_xs, _m - 1) THEN get(_vs, _m - 1) + (_x - get(_xs, _m - 1)) * _tail
      WHEN _m >= 2 THEN _auto
 END
 """

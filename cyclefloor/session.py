@@ -25,8 +25,14 @@ DEFAULT_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cyclefloor") -> SparkSession:
-    """A local session for development and tests, with the UI off."""
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "cyclefloor", checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A local session for development and tests, with the UI off.
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``, the folder jobs use for saved
+    intermediate tables; without one, the first job that needs it makes a fresh folder.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -37,7 +43,11 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cycle
     )
     for k, v in DEFAULT_CONF.items():
         builder = builder.config(k, v)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
+    if checkpoint_dir:
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -57,7 +67,6 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="cyclefloor-")
     sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
     return folder
 
 

@@ -24,9 +24,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around values: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def trimmed(value: Column | str) -> Column:
     """The value with surrounding white space removed (spaces, tabs and line breaks)."""
-    return F.regexp_replace(_col(value), r"^\s+|\s+$", "")
+    return F.btrim(_col(value), F.lit(WHITE_SPACE))
 
 
 def is_missing(value: Column | str) -> Column:

@@ -15,8 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclefloor.functions.arith import exact_decimal
-from cyclefloor.functions.parsing import is_missing, is_valid_value, level_of, observation_date, trimmed
+from cyclefloor.functions.arith import EXACT_DECIMAL
+from cyclefloor.functions.parsing import (
+    MISSING,
+    NUMBER_PATTERN,
+    is_missing,
+    is_valid_value,
+    observation_date,
+    trimmed,
+)
 from cyclefloor.functions.periods import month_start, quarter_start
 
 # Why a row cannot be used, in the order the checks apply.
@@ -39,19 +46,30 @@ def clean_observations(obs: DataFrame, keep_text: bool = False) -> DataFrame:
     Columns: ``series_id, obs_date, quarter_start, level, realtime_start, loaded_at`` plus
     ``exact`` (the level as an exact decimal, for means) and with ``keep_text`` the raw
     ``date, value, realtime_end``. A missing value (``.`` or null) is a null level.
+
+    The value is trimmed and matched against the number pattern once per row, in one projection;
+    the level, its exact decimal and the validity test all read that result.
     """
-    cols = [
+    extra = ["date", "value", "realtime_end"] if keep_text else []
+    typed = obs.select(
         "series_id",
+        "loaded_at",
+        *extra,
         observation_date("date").alias("obs_date"),
-        quarter_start(observation_date("date")).alias("quarter_start"),
-        level_of("value").alias("level"),
+        trimmed("value").alias("_v"),
+        "realtime_start",
+    ).withColumn("_num", F.coalesce(F.col("_v").rlike(NUMBER_PATTERN), F.lit(False)))
+    valid = F.col("obs_date").isNotNull() & (F.col("_v").isNull() | (F.col("_v") == F.lit(MISSING)) | F.col("_num"))
+    return typed.withColumn("_ok", valid).filter(F.col("_ok")).select(
+        "series_id",
+        "obs_date",
+        quarter_start("obs_date").alias("quarter_start"),
+        F.when(F.col("_num"), F.col("_v").cast("double")).alias("level"),
         observation_date("realtime_start").alias("realtime_start"),
         "loaded_at",
-        exact_decimal("value").alias("exact"),
-    ]
-    if keep_text:
-        cols += ["date", "value", "realtime_end"]
-    return with_reason(obs).filter(F.col("reason").isNull()).select(*cols)
+        F.when(F.col("_num"), F.col("_v").try_cast(EXACT_DECIMAL)).alias("exact"),
+        *extra,
+    )
 
 
 def quarantine_observations(obs: DataFrame) -> DataFrame:

@@ -117,3 +117,91 @@ CURRENT_CATALOG_SQL = """
 SELECT * FROM (SELECT DISTINCT * FROM series_catalog)
 QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY updated_at DESC) = 1
 """
+
+# Every fetch with the first reason it cannot be used (null when usable), its array length and
+# how many elements carry the missing sentinel.
+VALIDATE_PAYLOADS_SQL = """
+WITH typed AS (
+  SELECT fetch_id, series_id, status, payload,
+         payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT' AS is_object
+  FROM series_payloads
+),
+arrays AS (
+  SELECT *, CASE WHEN is_object AND json_type(payload, '$.observations') = 'ARRAY'
+                 THEN CAST(json_extract(payload, '$.observations') AS JSON[]) END AS arr
+  FROM typed
+)
+SELECT fetch_id, series_id, status,
+       CASE WHEN status <> 200 THEN 'http_status'
+            WHEN payload IS NULL THEN 'no_body'
+            WHEN NOT is_object THEN 'bad_json'
+            WHEN arr IS NULL THEN 'no_observations'
+            WHEN len(arr) = 0 THEN 'empty' END AS reason,
+       CAST(len(arr) AS INTEGER) AS n_obs,
+       CAST(CASE WHEN arr IS NOT NULL THEN
+         len(list_filter(arr, lambda e: json_extract_string(e, '$.value') = '.')) END AS INTEGER) AS n_missing
+FROM arrays
+"""
+
+_PARSED = f"""
+checked AS ({VALIDATE_PAYLOADS_SQL}),
+usable AS (
+  SELECT p.fetch_id, p.series_id, p.fetched_at, CAST(json_extract(p.payload, '$.observations') AS JSON[]) AS arr
+  FROM series_payloads p JOIN checked c USING (fetch_id) WHERE c.reason IS NULL
+),
+parsed AS (
+  SELECT fetch_id, series_id, fetched_at, CAST(i - 1 AS INTEGER) AS seq,
+         json_extract_string(arr[i], '$.date') AS date,
+         json_extract_string(arr[i], '$.value') AS value,
+         json_extract_string(arr[i], '$.realtime_start') AS realtime_start,
+         json_extract_string(arr[i], '$.realtime_end') AS realtime_end
+  FROM usable, LATERAL (SELECT unnest(generate_series(1, len(arr))) AS i)
+)
+"""
+
+# One row per element of the observations array of every usable fetch.
+PARSE_OBSERVATIONS_SQL = f"WITH {_PARSED} SELECT * FROM parsed"
+
+# Per series with a usable fetch: the latest one (ties: larger fetch id) and its number of fetches.
+LATEST_PAYLOAD_SQL = f"""
+WITH checked AS ({VALIDATE_PAYLOADS_SQL}),
+fetches AS (SELECT p.series_id, p.fetch_id, p.fetched_at, c.reason FROM series_payloads p JOIN checked c USING (fetch_id))
+SELECT series_id, fetch_id, fetched_at, n_fetches FROM (
+  SELECT *, count(*) OVER (PARTITION BY series_id) AS n_fetches FROM fetches
+) WHERE reason IS NULL
+QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+"""
+
+# Quarterly panel: current feed values and the values of each series' latest usable fetch, pooled
+# per area, exact mean per area and quarter.
+BUILD_PANEL_SQL = rf"""
+WITH {_PARSED},
+latest AS (
+  SELECT fetch_id FROM parsed
+  QUALIFY dense_rank() OVER (PARTITION BY series_id ORDER BY fetched_at DESC, fetch_id DESC) = 1
+),
+payload_rows AS (
+  SELECT series_id, date, regexp_replace(value, '^\s+|\s+$', '', 'g') AS v
+  FROM parsed WHERE fetch_id IN (SELECT fetch_id FROM latest)
+),
+{_CLEAN_ROWS}, {_CURRENT.format(where="")},
+payload_clean AS (
+  SELECT series_id, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS obs_date,
+         CASE WHEN v <> '.' THEN v END AS num
+  FROM payload_rows
+  WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+    AND (v IS NULL OR v = '.' OR regexp_full_match(v, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))
+),
+pooled AS (
+  SELECT series_id, obs_date, num FROM current
+  UNION ALL
+  SELECT series_id, obs_date, num FROM payload_clean
+)
+SELECT k.area,
+       CAST(year(c.obs_date) AS VARCHAR) || 'Q' || CAST(quarter(c.obs_date) AS VARCHAR) AS quarter,
+       CAST(avg(TRY_CAST(c.num AS DECIMAL(38, 18))) AS DOUBLE) AS urate
+FROM pooled c JOIN catalog k USING (series_id)
+WHERE c.num IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -205,3 +205,54 @@ FROM pooled c JOIN catalog k USING (series_id)
 WHERE c.num IS NOT NULL
 GROUP BY 1, 2
 """
+
+# The urate series of every area: real levels, exact repeated rows once, numbered by quarter.
+_URATE_SERIES = """
+base AS (SELECT DISTINCT * FROM quarterly_measures),
+series AS (
+  SELECT area, upper(trim(quarter)) AS quarter, urate,
+         CAST(row_number() OVER (PARTITION BY area ORDER BY upper(trim(quarter))) - 1 AS INTEGER) AS pos
+  FROM base WHERE urate IS NOT NULL AND NOT isnan(urate)
+),
+threshold AS (
+  SELECT s.area, count(*) AS n, any_value(p.x_multiplier_choice) AS multiplier,
+         CASE WHEN count(*) >= 2 THEN any_value(p.x_multiplier_choice) * stddev_samp(s.urate) END AS theta
+  FROM series s JOIN area_parameters p USING (area) GROUP BY s.area
+)
+"""
+
+# Per area: length, multiplier, threshold and the threshold rounded half to even to 2 places.
+SERIES_THRESHOLD_SQL = f"""
+WITH {_URATE_SERIES}
+SELECT area, n, multiplier, theta, round_even(theta, 2) AS theta_2dp FROM threshold
+"""
+
+# The turning-point scan as a recursive statement: one state (sign, candidate, look-ahead,
+# confirmed) per step and area; a step that emits records the candidate and its kind.
+TURNING_POINTS_SQL = f"""
+WITH RECURSIVE {_URATE_SERIES},
+levels AS (
+  SELECT s.area, list(s.urate ORDER BY s.pos) AS y, count(*) AS n, any_value(t.theta) AS theta
+  FROM series s JOIN threshold t USING (area) GROUP BY s.area
+),
+machine(area, s, c, d, conf, emit_pos, emit_kind) AS (
+  SELECT area, 1, 1, 1, false, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR) FROM levels WHERE theta IS NOT NULL
+  UNION ALL
+  SELECT area,
+         CASE WHEN r = 2 THEN -s ELSE s END,
+         CASE WHEN r IN (1, 2) THEN c + 1 ELSE c END,
+         CASE WHEN r = 2 THEN 1 WHEN r = 3 THEN d + 1 ELSE d END,
+         CASE WHEN r = 2 THEN false WHEN r = 3 THEN (s * y[c + 1] + theta <= s * y[c + d + 1]) ELSE conf END,
+         CASE WHEN r = 2 THEN c END,
+         CASE WHEN r = 2 THEN CASE WHEN s = 1 THEN 'peak' ELSE 'trough' END END
+  FROM (
+    SELECT m.area, m.s, m.c, m.d, m.conf, l.y, l.theta,
+           CASE WHEN m.s * l.y[m.c + 1] > m.s * l.y[m.c + m.d + 1] THEN 1 WHEN m.conf THEN 2 ELSE 3 END AS r
+    FROM machine m JOIN levels l USING (area)
+    WHERE m.c + m.d < l.n
+  )
+)
+SELECT m.area, m.emit_pos AS pos, s.quarter, m.emit_kind AS kind, s.urate
+FROM machine m JOIN series s ON s.area = m.area AND s.pos = m.emit_pos
+WHERE m.emit_pos IS NOT NULL
+"""

@@ -105,3 +105,24 @@ def make_realtime(value: str, theta: str, out: str):
         return pdf
 
     return run
+
+
+def scan_batch(positions: pd.Series, levels: pd.Series, thetas: pd.Series) -> pd.DataFrame:
+    """Peak and trough positions for a batch of series, one series per row.
+
+    ``positions`` and ``levels`` hold each series' arrays in position order; ``thetas`` its
+    threshold (null: no points). A row without arrays gives null results.
+    """
+    peaks: list[list[int] | None] = []
+    troughs: list[list[int] | None] = []
+    for pos, y, t in zip(positions, levels, thetas):
+        if pos is None or y is None:
+            peaks.append(None)
+            troughs.append(None)
+            continue
+        th = None if t is None or pd.isna(t) else float(t)
+        p, tr = scan([float(v) for v in y], th)
+        at = [int(v) for v in pos]
+        peaks.append([at[i] for i in p])
+        troughs.append([at[i] for i in tr])
+    return pd.DataFrame({"peaks": peaks, "troughs": troughs})

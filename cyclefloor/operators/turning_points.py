@@ -1,9 +1,11 @@
 """Turning-point dating (peaks are lows of the level, troughs are highs).
 
-``flag_turning_points`` runs the scan of :mod:`cyclefloor.operators.scan_kernel` as a grouped map
-keyed by the series. The input is already hash-partitioned by that key (the position window put it
-there), so the grouped map adds no exchange, and its output keeps the partitioning for the windows
-that follow.
+``flag_turning_points`` gathers each series' positions and levels in order with a whole-series
+window, runs the scan of :mod:`cyclefloor.operators.scan_kernel` on the first row of each series
+with an Arrow-batched pandas UDF, and spreads the resulting peak and trough positions over the
+series with another window. The input is already hash-partitioned by the key (the position window
+put it there) and every step keeps that partitioning, so dating adds no exchange and no second
+pass over the input; one array of levels per series crosses to Python.
 """
 
 from __future__ import annotations
@@ -13,15 +15,43 @@ from collections.abc import Sequence
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from cyclefloor.operators import scan_kernel
-from cyclefloor.operators.series import _keys
+from cyclefloor.operators.series import _keys, whole_series
 
 # Ship the kernel by value so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(scan_kernel)
 
 
+SCAN_RESULT = StructType(
+    [StructField("peaks", ArrayType(IntegerType())), StructField("troughs", ArrayType(IntegerType()))]
+)
+
+
+def _scan_column(pts, theta):
+    scan = pandas_udf(scan_kernel.scan_batch, SCAN_RESULT)
+    return scan(F.transform(pts, lambda x: x.getField("p")), F.transform(pts, lambda x: x.getField("v")), theta)
+
+
+def _points(value: str, window=None) -> F.Column:
+    """Positions and levels of a series in position order (over ``window`` when given)."""
+    collected = F.collect_list(F.struct(F.col("pos").alias("p"), F.col(value).alias("v")))
+    return F.array_sort(collected if window is None else collected.over(window))
+
+
+def turning_point_positions(
+    series: DataFrame, value: str, keys: str | Sequence[str] = "area", theta: str = "theta"
+) -> DataFrame:
+    """One row per series: ``keys, peaks, troughs`` (arrays of positions)."""
+    ks = _keys(keys)
+    gathered = series.groupBy(*ks).agg(_points(value).alias("_pts"), F.first(theta).alias("_theta"))
+    return gathered.select(*ks, _scan_column("_pts", "_theta").alias("_tp")).select(
+        *ks, F.col("_tp.peaks").alias("peaks"), F.col("_tp.troughs").alias("troughs")
+    )
+
+
 def flag_turning_points(
     series: DataFrame,
     value: str,
@@ -33,16 +63,18 @@ def flag_turning_points(
     """Add 0/1 ``peak`` and ``trough`` flags to every row of every series.
 
     ``series`` needs ``keys``, ``pos`` (0 .. N-1), the level and ``theta``; other columns pass
-    through. Send only the columns needed downstream: all of them cross to Python.
+    through unchanged.
     """
     ks = _keys(keys)
-    schema = StructType(
-        [f for f in series.schema.fields if f.name not in (peak, trough)]
-        + [StructField(peak, IntegerType(), False), StructField(trough, IntegerType(), False)]
+    base = series.drop(peak, trough)
+    w = whole_series(ks)
+    first = F.col("pos") == F.min("pos").over(w)
+    scanned = base.withColumn("_pts", F.when(first, _points(value, w))).withColumn(
+        "_tp", F.when(first, _scan_column("_pts", theta))
     )
-    base = series.drop(peak, trough) if peak in series.columns or trough in series.columns else series
-    fn = scan_kernel.make_flagger(value, theta, peak, trough)
-    return base.groupBy(*ks).applyInPandas(fn, schema)
+    spread = scanned.withColumn("_tp", F.first("_tp", ignorenulls=True).over(w))
+    flag = lambda field: F.coalesce(F.array_contains(F.col("_tp").getField(field), F.col("pos")), F.lit(False)).cast("int")
+    return spread.select(*base.columns, flag("peaks").alias(peak), flag("troughs").alias(trough))
 
 
 def turning_point_rows(

@@ -229,8 +229,7 @@ SELECT area, n, multiplier, theta, round_even(theta, 2) AS theta_2dp FROM thresh
 
 # The turning-point scan as a recursive statement: one state (sign, candidate, look-ahead,
 # confirmed) per step and area; a step that emits records the candidate and its kind.
-TURNING_POINTS_SQL = f"""
-WITH RECURSIVE {_URATE_SERIES},
+_SCAN = """
 levels AS (
   SELECT s.area, list(s.urate ORDER BY s.pos) AS y, count(*) AS n, any_value(t.theta) AS theta
   FROM series s JOIN threshold t USING (area) GROUP BY s.area
@@ -251,8 +250,89 @@ machine(area, s, c, d, conf, emit_pos, emit_kind) AS (
     FROM machine m JOIN levels l USING (area)
     WHERE m.c + m.d < l.n
   )
-)
-SELECT m.area, m.emit_pos AS pos, s.quarter, m.emit_kind AS kind, s.urate
-FROM machine m JOIN series s ON s.area = m.area AND s.pos = m.emit_pos
-WHERE m.emit_pos IS NOT NULL
+),
+points AS (SELECT area, emit_pos AS pos, emit_kind AS kind FROM machine WHERE emit_pos IS NOT NULL),
+flagged AS (
+  SELECT s.area, s.pos, s.quarter, s.urate,
+         CAST(CASE WHEN EXISTS (SELECT 1 FROM points p WHERE p.area = s.area AND p.pos = s.pos AND p.kind = 'peak')
+              THEN 1 ELSE 0 END AS INTEGER) AS peak,
+         CAST(CASE WHEN EXISTS (SELECT 1 FROM points p WHERE p.area = s.area AND p.pos = s.pos AND p.kind = 'trough')
+              THEN 1 ELSE 0 END AS INTEGER) AS trough,
+         s.urate - lag(s.urate) OVER (PARTITION BY s.area ORDER BY s.pos) AS urate_diff
+  FROM series s JOIN threshold t USING (area)
+),
+shifted AS (
+  SELECT *, CAST(coalesce(lead(peak, 1) OVER (PARTITION BY area ORDER BY pos), 0) AS INTEGER) AS peak_lb
+  FROM flagged
+),
+phases AS (
+  SELECT *,
+    CAST(sum(peak + trough) OVER w - greatest(peak, trough) AS INTEGER) AS epi,
+    CAST(sum(peak_lb + trough) OVER w - greatest(peak_lb, trough) AS INTEGER) AS epi_lb,
+    CAST(coalesce(sum(peak) OVER before, 0) AS INTEGER) AS cepi,
+    CAST(coalesce(sum(peak_lb) OVER before, 0) AS INTEGER) AS cepi_lb
+  FROM shifted
+  WINDOW w AS (PARTITION BY area ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         before AS (PARTITION BY area ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+paced AS (SELECT *, avg(urate_diff) OVER (PARTITION BY area, epi) AS pace FROM phases)
+"""
+
+_WITH_SCAN = f"WITH RECURSIVE {_URATE_SERIES}, {_SCAN}"
+
+# One row per emitted turning point with its quarter and level.
+TURNING_POINTS_SQL = _WITH_SCAN + """
+SELECT p.area, p.pos, s.quarter, p.kind, s.urate
+FROM points p JOIN series s ON s.area = p.area AND s.pos = p.pos
+"""
+
+# Change from the previous position of the series.
+FIRST_DIFFERENCE_SQL = f"""
+WITH {_URATE_SERIES}
+SELECT area, quarter, pos, urate, urate - lag(urate) OVER (PARTITION BY area ORDER BY pos) AS urate_diff
+FROM series
+"""
+
+# Peak flags moved one row earlier; troughs stay.
+SHIFT_PEAKS_SQL = _WITH_SCAN + """
+SELECT area, pos, peak, trough, peak_lb, trough AS trough_lb FROM phases
+"""
+
+# Phase numbers, unshifted and with the shifted peaks.
+EPISODE_IDS_SQL = _WITH_SCAN + """
+SELECT area, pos, peak, trough, epi, epi_lb FROM phases
+"""
+
+# Cycle numbers, unshifted and with the shifted peaks.
+CYCLE_IDS_SQL = _WITH_SCAN + """
+SELECT area, pos, peak, cepi, cepi_lb FROM phases
+"""
+
+# Mean first difference of each phase on its rows.
+EPISODE_PACE_SQL = _WITH_SCAN + """
+SELECT area, pos, epi, urate_diff, pace FROM paced
+"""
+
+# One row per phase with its span and pace.
+EPISODE_SUMMARY_SQL = _WITH_SCAN + """
+SELECT area, epi, CAST(min(pos) AS INTEGER) AS start_pos, CAST(max(pos) AS INTEGER) AS end_pos,
+       CAST(count(*) AS INTEGER) AS n_rows, arg_min(quarter, pos) AS start_quarter,
+       arg_max(quarter, pos) AS end_quarter, avg(urate_diff) AS pace
+FROM phases GROUP BY area, epi
+"""
+
+# Peak and trough quarters in order as text, with counts.
+TURNING_POINT_CALENDAR_SQL = _WITH_SCAN + """
+SELECT area,
+       coalesce(string_agg(CASE WHEN peak = 1 THEN quarter END, ', ' ORDER BY pos), '') AS peaks,
+       coalesce(string_agg(CASE WHEN trough = 1 THEN quarter END, ', ' ORDER BY pos), '') AS troughs,
+       CAST(sum(peak) AS INTEGER) AS n_peaks, CAST(sum(trough) AS INTEGER) AS n_troughs
+FROM phases GROUP BY area
+"""
+
+# Highest phase and cycle numbers per area.
+CYCLE_COUNTS_SQL = _WITH_SCAN + """
+SELECT area, max(epi) AS max_epi, max(cepi) AS max_cepi, max(epi) > 0 AS has_turning_point,
+       max(cepi) - 1 AS last_complete_cycle
+FROM phases GROUP BY area
 """

@@ -336,3 +336,144 @@ SELECT area, max(epi) AS max_epi, max(cepi) AS max_cepi, max(epi) > 0 AS has_tur
        max(cepi) - 1 AS last_complete_cycle
 FROM phases GROUP BY area
 """
+
+# Typed feed rows with a valid date and value, repeats kept.
+CLEAN_OBSERVATIONS_SQL = f"""
+WITH {_CLEAN_ROWS}
+SELECT series_id, obs_date, CAST(date_trunc('quarter', obs_date) AS DATE) AS quarter_start,
+       TRY_CAST(num AS DOUBLE) AS level, rs AS realtime_start, loaded_at
+FROM clean
+"""
+
+# One row per distinct delivery, loaded_at aside, with the first landing and the copy count.
+DEDUPE_OBSERVATIONS_SQL = """
+SELECT series_id, date, value, realtime_start, realtime_end, min(loaded_at) AS loaded_at, count(*) AS copies
+FROM observations GROUP BY series_id, date, value, realtime_start, realtime_end
+"""
+
+# Rows that cannot be parsed, with the first reason.
+QUARANTINE_OBSERVATIONS_SQL = r"""
+SELECT series_id, date, value, loaded_at,
+       CASE WHEN date IS NULL OR NOT regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 OR try_strptime(date, '%Y-%m-%d') IS NULL THEN 'bad_date' ELSE 'bad_value' END AS reason
+FROM (SELECT *, regexp_replace(value, '^\s+|\s+$', '', 'g') AS v FROM observations)
+WHERE date IS NULL OR NOT regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+   OR try_strptime(date, '%Y-%m-%d') IS NULL
+   OR NOT (v IS NULL OR v = '.' OR regexp_full_match(v, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))
+"""
+
+# Feed rows of catalogued series with the area, iso3 and country name of the latest entry.
+ATTACH_CATALOG_SQL = """
+WITH entry AS (
+  SELECT series_id, area, iso3 FROM series_catalog
+  QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY updated_at DESC) = 1
+)
+SELECT o.series_id, o.date, o.value, e.area, e.iso3, c.country
+FROM observations o JOIN entry e USING (series_id) LEFT JOIN countries c ON c.iso3 = e.iso3
+"""
+
+# Exact quarterly means of every clean level (all vintages and repeats) per area.
+RESAMPLE_MEAN_SQL = f"""
+WITH {_CLEAN_ROWS}
+SELECT k.area, CAST(date_trunc('quarter', c.obs_date) AS DATE) AS quarter_start,
+       CAST(avg(TRY_CAST(c.num AS DECIMAL(38, 18))) AS DOUBLE) AS urate, count(c.num) AS n_values
+FROM clean c JOIN catalog k USING (series_id)
+WHERE c.num IS NOT NULL
+GROUP BY 1, 2
+"""
+
+# Per series: dates, revised dates, vintages and the size of revisions between first and latest.
+REVISION_SUMMARY_SQL = f"""
+WITH {_CLEAN_ROWS},
+levels AS (SELECT series_id, obs_date, rs, loaded_at, TRY_CAST(num AS DOUBLE) AS level FROM clean WHERE num IS NOT NULL),
+per_date AS (
+  SELECT series_id, obs_date,
+         arg_min(level, (rs, -epoch_us(loaded_at))) AS first_level,
+         arg_max(level, (rs, loaded_at)) AS last_level
+  FROM levels GROUP BY series_id, obs_date
+),
+per_series AS (
+  SELECT series_id, count(*) AS n_dates, count(*) FILTER (WHERE last_level <> first_level) AS n_revised,
+         avg(abs(last_level - first_level)) AS mean_abs_revision, max(abs(last_level - first_level)) AS max_abs_revision
+  FROM per_date GROUP BY series_id
+)
+SELECT p.series_id, p.n_dates, p.n_revised, v.n_vintages, p.mean_abs_revision, p.max_abs_revision
+FROM per_series p JOIN (SELECT series_id, count(DISTINCT rs) AS n_vintages FROM levels GROUP BY series_id) v USING (series_id)
+"""
+
+# Per series with rows landed more than 30 days after their publication day.
+LATE_ARRIVALS_SQL = """
+WITH rows AS (
+  SELECT series_id, loaded_at, CAST(try_strptime(realtime_start, '%Y-%m-%d') AS DATE) AS rs
+  FROM observations WHERE regexp_full_match(realtime_start, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+)
+SELECT series_id, count(*) AS n_late,
+       CAST(max(floor(date_diff('second', CAST(rs AS TIMESTAMP), loaded_at) / 86400)) AS INTEGER) AS max_delay_days,
+       max(loaded_at) AS last_loaded_at
+FROM rows WHERE rs IS NOT NULL AND loaded_at > CAST(rs AS TIMESTAMP) + INTERVAL 30 DAY
+GROUP BY series_id
+"""
+
+# Per series: rows, missing, invalid, exactly repeated and revised counts, and the span of dates.
+PANEL_QUALITY_REPORT_SQL = r"""
+WITH typed AS (
+  SELECT *, regexp_replace(value, '^\s+|\s+$', '', 'g') AS v,
+         CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS d
+  FROM observations
+),
+flags AS (
+  SELECT *, d IS NOT NULL AND (v IS NULL OR v = '.') AS missing,
+         d IS NULL AS bad_date,
+         d IS NOT NULL AND NOT (v IS NULL OR v = '.'
+           OR regexp_full_match(v, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')) AS bad_value
+  FROM typed
+),
+per_series AS (
+  SELECT series_id, count(*) AS n_rows, count(*) FILTER (WHERE missing) AS n_missing,
+         count(*) FILTER (WHERE bad_value) AS n_bad_value, count(*) FILTER (WHERE bad_date) AS n_bad_date,
+         min(d) AS first_date, max(d) AS last_date
+  FROM flags GROUP BY series_id
+),
+copies AS (
+  SELECT series_id, count(*) AS n_distinct FROM (SELECT DISTINCT series_id, date, value, realtime_start, realtime_end, loaded_at FROM observations) GROUP BY series_id
+),
+revised AS (
+  SELECT series_id, count(*) FILTER (WHERE n > 1) AS n_revised_dates
+  FROM (SELECT series_id, date, count(DISTINCT realtime_start) AS n FROM typed WHERE d IS NOT NULL GROUP BY series_id, date)
+  GROUP BY series_id
+)
+SELECT p.series_id, p.n_rows, p.n_missing, p.n_bad_value, p.n_bad_date, p.n_rows - c.n_distinct AS n_exact_copies,
+       coalesce(r.n_revised_dates, 0) AS n_revised_dates, p.first_date, p.last_date
+FROM per_series p JOIN copies c USING (series_id) LEFT JOIN revised r USING (series_id)
+"""
+
+# Per area: catalogued series, series with real levels, span, rows and the share without a level.
+CATALOG_COVERAGE_SQL = f"""
+WITH {_CLEAN_ROWS},
+mapped AS (SELECT k.area, c.series_id, c.obs_date, c.num FROM clean c JOIN catalog k USING (series_id)),
+per_series AS (
+  SELECT k.area, k.series_id, count(m.series_id) AS n_rows, count(m.num) AS n_levels,
+         min(CASE WHEN m.num IS NOT NULL THEN m.obs_date END) AS first_date,
+         max(CASE WHEN m.num IS NOT NULL THEN m.obs_date END) AS last_date
+  FROM catalog k LEFT JOIN mapped m ON m.series_id = k.series_id AND m.area = k.area
+  GROUP BY k.area, k.series_id
+)
+SELECT area, count(*) AS n_series, count(*) FILTER (WHERE n_levels > 0) AS n_series_with_data,
+       min(first_date) AS first_date, max(last_date) AS last_date, sum(n_rows) AS n_rows,
+       CASE WHEN sum(n_rows) > 0 THEN (sum(n_rows) - sum(n_levels)) / sum(n_rows) END AS missing_share
+FROM per_series GROUP BY area
+"""
+
+# Series observed but not catalogued, and catalogued but never observed.
+ORPHAN_SERIES_SQL = """
+WITH observed AS (
+  SELECT series_id, count(*) AS n_rows FROM (
+    SELECT series_id FROM observations UNION ALL SELECT series_id FROM series_payloads
+  ) GROUP BY series_id
+),
+listed AS (SELECT DISTINCT series_id FROM series_catalog)
+SELECT o.series_id, 'uncatalogued' AS kind, o.n_rows FROM observed o ANTI JOIN listed l USING (series_id)
+UNION ALL
+SELECT l.series_id, 'no_data' AS kind, 0 AS n_rows FROM listed l ANTI JOIN observed o USING (series_id)
+"""

@@ -30,9 +30,20 @@ def _same(a, b, rel):
     return a == b
 
 
+def _order(r):
+    return tuple((v is None, str(v)) for v in r)
+
+
 def assert_same_rows(df, sql, folder, keys, rel=1e-9):
+    """Same rows by key; with no key, the same multiset of rows."""
     want, cols = duck_rows(sql, folder)
     got = [tuple(r[c] for c in cols) for r in df.select(*cols).collect()]
+    if not keys:
+        assert len(got) == len(want), (len(got), len(want))
+        for g, w in zip(sorted(got, key=_order), sorted(want, key=_order)):
+            for c, a, b in zip(cols, g, w):
+                assert _same(a, b, rel), (c, g, w)
+        return len(want)
     idx = [cols.index(k) for k in keys]
     key = lambda r: tuple(r[i] for i in idx)
     got_by, want_by = {}, {}

@@ -477,3 +477,115 @@ SELECT o.series_id, 'uncatalogued' AS kind, o.n_rows FROM observed o ANTI JOIN l
 UNION ALL
 SELECT l.series_id, 'no_data' AS kind, 0 AS n_rows FROM listed l ANTI JOIN observed o USING (series_id)
 """
+
+# First day of the quarter named by a label (yyyyQn, either letter case), as an expression on {x}.
+_LABEL_START = (
+    "make_date(CAST(regexp_extract({x}, '^\\s*([0-9]{{4}})[Qq]([1-4])\\s*$', 1) AS INTEGER), "
+    "CAST(regexp_extract({x}, '^\\s*([0-9]{{4}})[Qq]([1-4])\\s*$', 2) AS INTEGER) * 3 - 2, 1)"
+)
+
+# Typed parameter rows with how many rows share the area.
+READ_PARAMETERS_SQL = f"""
+SELECT area, x_multiplier_choice AS multiplier,
+       CASE WHEN tlb IS NULL OR trim(tlb) = '' THEN NULL ELSE {_LABEL_START.format(x="trim(tlb)")} END AS start_quarter,
+       CAST(count(*) OVER (PARTITION BY area) AS INTEGER) AS n_rows
+FROM area_parameters
+"""
+
+# Every quarterly row with its area's parameters.
+ATTACH_PARAMETERS_SQL = f"""
+WITH params AS ({READ_PARAMETERS_SQL})
+SELECT q.area, q.quarter, q.urate, p.multiplier, p.start_quarter
+FROM quarterly_measures q JOIN params p USING (area)
+"""
+
+# Quarterly rows of every area (no area excluded by default).
+EXCLUDE_KEYS_SQL = "SELECT area, quarter, urate, ln_lforce, ln_nks FROM quarterly_measures"
+
+# Each distinct label with its first day and canonical spelling.
+QUARTER_LABELS_SQL = f"""
+SELECT quarter, {_LABEL_START.format(x="quarter")} AS quarter_start, upper(trim(quarter)) AS label
+FROM (SELECT DISTINCT quarter FROM quarterly_measures)
+"""
+
+# The series cut at the area's start bound and renumbered, with differences taken before the cut.
+TRIM_START_SQL = f"""
+WITH {_URATE_SERIES},
+params AS ({READ_PARAMETERS_SQL}),
+diffed AS (
+  SELECT s.area, s.quarter, s.urate, {_LABEL_START.format(x="s.quarter")} AS quarter_start,
+         s.urate - lag(s.urate) OVER (PARTITION BY s.area ORDER BY s.pos) AS urate_diff, p.start_quarter
+  FROM series s JOIN params p USING (area)
+)
+SELECT area, quarter, CAST(row_number() OVER (PARTITION BY area ORDER BY quarter_start) - 1 AS INTEGER) AS pos,
+       urate, urate_diff
+FROM diffed WHERE start_quarter IS NULL OR quarter_start >= start_quarter
+"""
+
+# Chord slopes through the first two and the last two peaks.
+EDGE_SLOPES_SQL = _WITH_SCAN + """
+SELECT area, CAST(count(*) FILTER (WHERE peak = 1) AS INTEGER) AS n_peaks,
+       CASE WHEN count(*) FILTER (WHERE peak = 1) >= 2 THEN
+         (ys[2] - ys[1]) / (xs[2] - xs[1]) END AS head_slope,
+       CASE WHEN count(*) FILTER (WHERE peak = 1) >= 2 THEN
+         (ys[len(ys)] - ys[len(ys) - 1]) / (xs[len(xs)] - xs[len(xs) - 1]) END AS tail_slope
+FROM (
+  SELECT *, list(urate ORDER BY pos) FILTER (WHERE peak = 1) OVER (PARTITION BY area) AS ys,
+         list(CAST(pos AS DOUBLE) ORDER BY pos) FILTER (WHERE peak = 1) OVER (PARTITION BY area) AS xs
+  FROM phases
+)
+GROUP BY area, ys, xs
+"""
+
+# Each contraction (peak to trough) and the recovery after it (trough to the next peak).
+PLUCK_AMPLITUDES_SQL = _WITH_SCAN + """
+SELECT area, quarter AS peak_quarter, q1 AS trough_quarter, u1 - urate AS rise, CAST(p1 - pos AS INTEGER) AS quarters_up,
+       CASE WHEN k2 = 'peak' THEN u1 - u2 END AS fall,
+       CAST(CASE WHEN k2 = 'peak' THEN p2 - p1 END AS INTEGER) AS quarters_down
+FROM (
+  SELECT p.area, p.pos, p.kind, s.quarter, s.urate,
+         lead(p.kind) OVER w AS k1, lead(p.pos) OVER w AS p1, lead(s.quarter) OVER w AS q1, lead(s.urate) OVER w AS u1,
+         lead(p.kind, 2) OVER w AS k2, lead(p.pos, 2) OVER w AS p2, lead(s.urate, 2) OVER w AS u2
+  FROM points p JOIN series s ON s.area = p.area AND s.pos = p.pos
+  WINDOW w AS (PARTITION BY p.area ORDER BY p.pos)
+)
+WHERE kind = 'peak' AND k1 = 'trough'
+"""
+
+# Turning-point counts per area under a grid of multipliers: the scan keyed by area and multiplier.
+THRESHOLD_SENSITIVITY_SQL = """
+WITH RECURSIVE base AS (SELECT DISTINCT * FROM quarterly_measures),
+numbered AS (
+  SELECT area AS a, upper(trim(quarter)) AS quarter, urate,
+         CAST(row_number() OVER (PARTITION BY area ORDER BY upper(trim(quarter))) - 1 AS INTEGER) AS pos
+  FROM base WHERE urate IS NOT NULL AND NOT isnan(urate)
+),
+grid AS (SELECT CAST(unnest([0.25, 0.5, 1.0, 1.5, 2.0]) AS DOUBLE) AS m),
+series AS (SELECT a || '|' || CAST(m AS VARCHAR) AS area, a, m, quarter, urate, pos FROM numbered, grid),
+threshold AS (
+  SELECT area, CASE WHEN count(*) >= 2 THEN any_value(m) * stddev_samp(urate) END AS theta
+  FROM series GROUP BY area
+),
+""" + _SCAN + """
+SELECT any_value(s.a) AS area, any_value(s.m) AS multiplier,
+       CAST(count(p.pos) FILTER (WHERE p.kind = 'peak') AS INTEGER) AS n_peaks,
+       CAST(count(p.pos) FILTER (WHERE p.kind = 'trough') AS INTEGER) AS n_troughs,
+       arg_min(s.quarter, s.pos) FILTER (WHERE p.kind = 'peak') AS first_peak
+FROM series s LEFT JOIN points p ON p.area = s.area AND p.pos = s.pos
+GROUP BY s.area
+"""
+
+# Quarters missing strictly inside each area's panel span, with the length of their run.
+QUARTER_HOLES_SQL = f"""
+WITH panel AS ({BUILD_PANEL_SQL}),
+starts AS (SELECT area, {_LABEL_START.format(x="quarter")} AS q FROM panel),
+gaps AS (
+  SELECT area, q, lag(q) OVER (PARTITION BY area ORDER BY q) AS prev FROM starts
+),
+runs AS (
+  SELECT area, prev, q, CAST(date_diff('month', prev, q) / 3 - 1 AS INTEGER) AS run_length
+  FROM gaps WHERE prev IS NOT NULL AND date_diff('month', prev, q) > 3
+)
+SELECT area, CAST(year(m) AS VARCHAR) || 'Q' || CAST(quarter(m) AS VARCHAR) AS quarter, run_length
+FROM runs, LATERAL (SELECT unnest(generate_series(prev + INTERVAL 3 MONTH, q - INTERVAL 3 MONTH, INTERVAL 3 MONTH)) AS m)
+"""

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclefloor.llm import decontamination, language, packing, personal_data, secret_scan, simhash, token_counts, topk
+from cyclefloor.llm import decontamination, language, packing, personal_data, repeated_text, secret_scan, simhash
+from cyclefloor.llm import token_counts, topk
 from cyclefloor.llm.common import documents
 
 
@@ -38,6 +39,18 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that occur elsewhere, as sizes and a checksum."""
+    found = repeated_text.remove_repeated(documents(spark, folder))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of each document, learned from three quarters of the labelled ones."""
     docs = documents(spark, folder)

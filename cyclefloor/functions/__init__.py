@@ -1,6 +1,6 @@
 """Column expressions shared by the operators; all are built-in Spark functions, so they stay in codegen."""
 
-from cyclefloor.functions.arith import exact_decimal, gap_ratio, mean_to_double
+from cyclefloor.functions.arith import exact_mean, exact_number, gap_ratio
 from cyclefloor.functions.parsing import (
     is_valid_date,
     is_valid_value,
@@ -18,12 +18,12 @@ from cyclefloor.functions.periods import (
 
 __all__ = [
     "canonical_quarter",
-    "exact_decimal",
+    "exact_mean",
     "gap_ratio",
     "is_valid_date",
     "is_valid_value",
     "level_of",
-    "mean_to_double",
+    "exact_number",
     "month_start",
     "observation_date",
     "quarter_label",

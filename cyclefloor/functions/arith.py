@@ -7,28 +7,58 @@ once. Ratios over a zero floor follow IEEE conventions instead of raising under
 
 from __future__ import annotations
 
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from cyclefloor.functions.parsing import NUMBER_PATTERN, trimmed
-
-# Exact type for summing levels: 38 digits, 18 of them after the point.
+# Exact type for summing ordinary levels: 38 digits, 18 of them after the point.
 EXACT_DECIMAL = "decimal(38,18)"
+# An exact number: a decimal, or its text where it has too many digits for one.
+EXACT_NUMBER = f"struct<plain:{EXACT_DECIMAL},wide:string>"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_decimal(value: Column | str) -> Column:
-    """A numeric text value as an exact decimal; null when missing or invalid."""
-    t = trimmed(value)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(EXACT_DECIMAL))
+def exact_number(text: Column | str) -> Column:
+    """A decimal number's text, already trimmed, without any loss: as a decimal if that holds all of
+    its digits and leaves room for sums, else as it is."""
+    t = _col(text)
+    plain = t.try_cast(EXACT_DECIMAL)
+    fits = (F.length(t) < 20) & ~F.contains(F.lower(t), F.lit("e")) & (F.abs(plain) < 10**13)
+    ordinary = F.coalesce(fits, F.lit(False))
+    return F.struct(F.when(ordinary, plain).alias("plain"), F.when(~ordinary, t).alias("wide"))
+
+
+def exact_mean(numbers: str) -> Column:
+    """Aggregate: the exact mean of a column of exact numbers, rounded once to a double.
+
+    Nulls are ignored. Decimals are summed by Spark. Groups that also hold wide numbers, which are
+    rare, are finished with fractions of unlimited size.
+    """
+    plain, wide = F.col(f"{numbers}.plain"), F.collect_list(f"{numbers}.wide")
+    whole = _mean_with_wide(F.sum(plain), F.count(plain), wide)
+    return F.when(F.size(wide) == 0, F.avg(plain).cast("double")).otherwise(whole)
 
 
-def mean_to_double(decimal_values: Column | str) -> Column:
-    """Aggregate: the exact mean of decimal values, rounded once to a double (nulls ignored)."""
-    return F.avg(_col(decimal_values)).cast("double")
+@F.arrow_udf(DoubleType())
+def _mean_with_wide(total: pa.Array, count: pa.Array, wide: pa.Array) -> pa.Array:
+    means: list[float | None] = [None] * len(wide)
+    for i in np.flatnonzero(pc.greater(pc.list_value_length(wide), 0).fill_null(False).to_numpy(zero_copy_only=False)):
+        values = wide[i].as_py()
+        whole = sum(map(Fraction, values), Fraction(total[i].as_py() or 0))
+        mean = whole / (len(values) + count[i].as_py())
+        try:
+            means[i] = float(mean)
+        except OverflowError:  # beyond the largest double
+            means[i] = float("inf") if mean > 0 else float("-inf")
+    return pa.array(means, pa.float64())
 
 
 def gap_ratio(level: Column | str, floor: Column | str) -> Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclefloor.functions.arith import EXACT_DECIMAL
+from cyclefloor.functions.arith import exact_mean, exact_number
 from cyclefloor.functions.parsing import (
     MISSING,
     NUMBER_PATTERN,
@@ -44,11 +44,11 @@ def clean_observations(obs: DataFrame, keep_text: bool = False) -> DataFrame:
     """Typed rows with a valid date and value, repeats kept.
 
     Columns: ``series_id, obs_date, quarter_start, level, realtime_start, loaded_at`` plus
-    ``exact`` (the level as an exact decimal, for means) and with ``keep_text`` the raw
+    ``exact`` (the level as an exact number, for means) and with ``keep_text`` the raw
     ``date, value, realtime_end``. A missing value (``.`` or null) is a null level.
 
     The value is trimmed and matched against the number pattern once per row, in one projection;
-    the level, its exact decimal and the validity test all read that result.
+    the level, its exact number and the validity test all read that result.
     """
     extra = ["date", "value", "realtime_end"] if keep_text else []
     typed = obs.select(
@@ -67,7 +67,7 @@ def clean_observations(obs: DataFrame, keep_text: bool = False) -> DataFrame:
         F.when(F.col("_num"), F.col("_v").cast("double")).alias("level"),
         observation_date("realtime_start").alias("realtime_start"),
         "loaded_at",
-        F.when(F.col("_num"), F.col("_v").try_cast(EXACT_DECIMAL)).alias("exact"),
+        F.when(F.col("_num"), exact_number("_v")).alias("exact"),
         *extra,
     )
 
@@ -123,7 +123,7 @@ def resample_mean(
     """Per key and calendar period: the exact mean of the non-null levels, and how many there are.
 
     ``rows`` needs ``obs_date``, ``level`` and ``exact``. Partial periods count. The mean is of
-    exact decimals, rounded once to a double, so it does not depend on the order of summation.
+    exact numbers, rounded once to a double, so it does not depend on the order of summation.
     """
     period = quarter_start("obs_date") if grain == "quarter" else month_start("obs_date")
     name = "quarter_start" if grain == "quarter" else "month_start"
@@ -131,17 +131,12 @@ def resample_mean(
         rows.filter(F.col("level").isNotNull())
         .groupBy(*keys, period.alias(name))
         .agg(
-            F.avg("exact").cast("double").alias("urate"),
+            exact_mean("exact").alias("urate"),
             F.count("level").alias("n_values"),
         )
     )
 
 
-def trimmed_text(value: str = "value"):
-    """The value as trimmed text (``.`` stays ``.``, null stays null)."""
-    return trimmed(value)
-
-
 __all__ = [
     "BAD_DATE",
     "BAD_VALUE",
@@ -152,6 +147,5 @@ __all__ = [
     "map_to_areas",
     "quarantine_observations",
     "resample_mean",
-    "trimmed_text",
     "with_reason",
 ]

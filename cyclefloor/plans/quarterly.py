@@ -293,12 +293,15 @@ def _measure_floors(spark: SparkSession, root: str, trim: bool, borrow: bool,
 
 
 def multi_measure_floor(spark: SparkSession, root: str) -> DataFrame:
-    """Floors of urate, ln_lforce and ln_nks per area and quarter, each measure dated on its own."""
+    """Floors of urate, ln_lforce and ln_nks per area and quarter, each measure dated on its own.
+
+    Quarters in which every measure is missing stay, with null floors."""
     f = _measure_floors(spark, root, trim=False, borrow=False)
     wide = f.groupBy("area", "quarter").pivot("measure", list(MEASURES)).agg(
         F.first("floor").alias("ceiling"), F.first("peak").alias("peak")
     )
-    return wide.select(
+    quarters = distinct_quarterly_rows(read_table(spark, root, "quarterly_measures")).select("area", "quarter").distinct()
+    return quarters.join(wide, ["area", "quarter"], "left").select(
         "area", "quarter",
         *[F.col(f"{m}_ceiling") for m in MEASURES],
         *[F.col(f"{m}_peak").cast("int").alias(f"{m}_peak") for m in MEASURES],

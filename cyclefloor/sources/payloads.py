@@ -7,9 +7,11 @@ and the text is a JSON object whose ``observations`` field is a non-empty array.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cyclefloor.functions.parsing import trimmed
+
 # The part of a body that is read: the observations array with its four string fields.
 OBSERVATION_FIELDS = "realtime_start STRING, realtime_end STRING, date STRING, value STRING"
 PAYLOAD_SCHEMA = f"observations ARRAY<STRUCT<{OBSERVATION_FIELDS}>>"
@@ -23,20 +25,31 @@ EMPTY = "empty"
 
 
 def parse_bodies(payloads: DataFrame) -> DataFrame:
-    """Add ``_keys`` (top-level keys, null unless the body is a JSON object) and ``_obs``."""
-    return payloads.withColumn("_keys", F.json_object_keys("payload")).withColumn(
+    """Add ``_object`` (whether the whole body is one JSON object) and ``_obs``.
+
+    The body is read as the only element of an array, which fails if any text follows the object.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
+    is_object = alone & F.startswith(trimmed("payload"), F.lit("{"))
+    return payloads.withColumn("_object", F.coalesce(is_object, F.lit(False))).withColumn(
         "_obs", F.from_json("payload", PAYLOAD_SCHEMA).getField("observations")
     )
 
 
+def _length() -> Column:
+    """Length of the observations array, also where its elements are no objects; null without one."""
+    other = F.json_array_length(F.get_json_object("payload", "$.observations"))
+    return F.coalesce(F.when(F.col("_obs").isNotNull(), F.size("_obs")), other)
+
+
 def _reason(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn(
         "reason",
         F.when(F.col("status") != 200, F.lit(HTTP_STATUS))
         .when(F.col("payload").isNull(), F.lit(NO_BODY))
-        .when(F.col("_keys").isNull(), F.lit(BAD_JSON))
-        .when(F.col("_obs").isNull(), F.lit(NO_OBSERVATIONS))
-        .when(F.size("_obs") == 0, F.lit(EMPTY)),
+        .when(~F.col("_object"), F.lit(BAD_JSON))
+        .when(_length().isNull(), F.lit(NO_OBSERVATIONS))
+        .when(_length() == 0, F.lit(EMPTY)),
     )
 
 
@@ -49,17 +62,22 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
         "status",
         F.col("reason").isNull().alias("valid"),
         "reason",
-        F.when(F.col("_obs").isNotNull(), F.size("_obs")).cast("int").alias("n_obs"),
+        F.when(F.col("_object"), _length()).cast("int").alias("n_obs"),
         F.when(
-            F.col("_obs").isNotNull(),
-            F.size(F.filter("_obs", lambda o: o.getField("value") == F.lit("."))),
+            F.col("_object") & _length().isNotNull(),
+            F.coalesce(
+                F.when(
+                    F.col("_obs").isNotNull(), F.size(F.filter("_obs", lambda o: o.getField("value") == F.lit(".")))
+                ),
+                F.lit(0),
+            ),
         ).cast("int").alias("n_missing"),
     )
 
 
 def valid_fetches(payloads: DataFrame) -> DataFrame:
     """Usable fetches with their parsed observations array ``_obs``."""
-    return _reason(parse_bodies(payloads)).filter(F.col("reason").isNull()).drop("reason", "_keys")
+    return _reason(parse_bodies(payloads)).filter(F.col("reason").isNull()).drop("reason", "_object")
 
 
 def parse_observations(payloads: DataFrame) -> DataFrame:

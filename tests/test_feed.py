@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from cyclefloor.sources import payloads
 from cyclefloor.operators.observations import clean_observations, current_values, quarantine_observations
 
 T0 = dt.datetime(2020, 1, 1)
@@ -52,3 +53,30 @@ def test_latest_vintage_wins_and_as_of_hides_later_ones(spark):
     assert [r.level for r in current_values(df).collect()] == [4.3]
     assert [r.level for r in current_values(df, as_of="2020-02-15").collect()] == [4.0]
     assert current_values(df, as_of="2020-01-15").count() == 0
+
+
+def test_odd_payload_bodies(spark):
+    """Made-up bodies: text after the object, elements that are no objects, an array, nothing."""
+    bodies = {
+        1: '{"observations":[{"date":"2020-01-01","value":"."}]}',
+        2: '{"observations":[{"date":"2020-01-01","value":"1"}]} trailing',
+        3: '{"observations":[1,2]}',
+        4: '[{"observations":[]}]',
+        5: ' {"observations":[]} ',
+        6: '{"observations":7}',
+        7: '{"observations":[]}, {}',
+        8: "",
+    }
+    rows = [(i, "s", 200, b) for i, b in bodies.items()]
+    table = spark.createDataFrame(rows, "fetch_id long, series_id string, status int, payload string")
+    found = {r.fetch_id: (r.reason, r.n_obs, r.n_missing) for r in payloads.validate_payloads(table).collect()}
+    assert found == {
+        1: (None, 1, 1),
+        2: ("bad_json", None, None),
+        3: (None, 2, 0),
+        4: ("bad_json", None, None),
+        5: ("empty", 0, 0),
+        6: ("no_observations", None, None),
+        7: ("bad_json", None, None),
+        8: ("bad_json", None, None),
+    }

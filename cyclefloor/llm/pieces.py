@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 from typing import Any
 
-import numpy as np
 from tokenizers import Encoding, Tokenizer
 
 ENCODE_BYTES = 1 << 18
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 600_000
 LONG_PIECE = 64
 
 # White space beyond ASCII, as UTF-8: next line, no-break space, ogham space, the spaces and line
@@ -56,8 +56,12 @@ def token_count(encoding: Encoding) -> int:
 
 
 def token_bytes(encoding: Encoding) -> bytes:
+    return id_bytes(encoding.ids)
+
+
+def id_bytes(ids: list[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit numbers."""
-    return np.array(encoding.ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class PieceEncoder:
@@ -120,6 +124,20 @@ class PieceEncoder:
         self.known.update(zip(batch, map(self.value, found)))
 
 
+class WordEncoder(PieceEncoder):
+    """Token ids for tokenizers that drop case and white space.
+
+    Plain lower-case words pass through such a tokenizer's earlier steps unchanged, so its merges are
+    applied to them directly.
+    """
+
+    def _encode(self, new: set[bytes]) -> None:
+        merge = self.tokenizer.model.tokenize
+        words = {p for p in new if p.isalpha()}
+        self.known.update((p, id_bytes([t.id for t in merge(p.decode())])) for p in words)
+        super()._encode(new - words)
+
+
 @lru_cache(maxsize=2)
 def length_encoder(definition: str) -> PieceEncoder:
     """Token counts by a byte-level tokenizer, given its JSON definition; kept by each Python worker."""
@@ -129,7 +147,7 @@ def length_encoder(definition: str) -> PieceEncoder:
 @lru_cache(maxsize=2)
 def id_encoder(definition: str) -> PieceEncoder:
     """Token ids by a word-level tokenizer that drops white space and case, given its JSON definition."""
-    return PieceEncoder(_load(definition), bytes.split, lower_word_and_mark, token_bytes, b"".join)
+    return WordEncoder(_load(definition), bytes.split, lower_word_and_mark, token_bytes, b"".join)
 
 
 def _load(definition: str) -> Tokenizer:

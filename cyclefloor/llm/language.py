@@ -20,6 +20,7 @@ BUCKETS = 1 << BUCKET_BITS
 SMOOTHING = 0.5
 UNDETERMINED = "und"
 SPACE = 32
+SLICE_BYTES = 1 << 20  # the arrays of a slice take some fifty times its size
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for part, raw in slices(batch, "text"):
+            for part, raw in slices(batch, "text", SLICE_BYTES):
                 ngrams, letters = letter_ngrams(raw)
                 names = np.array(part.column("lang").to_pylist(), dtype=object)
                 owner = np.repeat(np.arange(len(names)), letters)
@@ -141,7 +142,7 @@ def detect(spark, model: LanguageModel, text: str = "text") -> Column:
         for texts in batches:
             names: list[str] = []
             scores: list[np.ndarray] = [np.zeros(0)]
-            for _, raw in slices(pa.record_batch([texts], names=["text"]), "text"):
+            for _, raw in slices(pa.record_batch([texts], names=["text"]), "text", SLICE_BYTES):
                 n, s = score(shared.value, raw)
                 names += n
                 scores.append(s)

@@ -16,7 +16,7 @@ from typing import Any
 from tokenizers import Encoding, Tokenizer
 
 ENCODE_BYTES = 1 << 18
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 1_000_000
 LONG_PIECE = 64
 
 # White space beyond ASCII, as UTF-8: next line, no-break space, ogham space, the spaces and line
@@ -26,6 +26,13 @@ SPACES_AND_WORD = re.compile(rb"\s*\S+|\s+")
 UP_TO_PLAIN_END = re.compile(rb".+?(?<=[!-~])(?=\s)|.+", re.DOTALL)
 WORD_AND_MARK = re.compile(rb"( ?[A-Za-z]+)([.,;:!?])")
 
+# Words of the letters A-Z, a-z and U+00C0 to U+00FF, as UTF-8, and those in lower case.
+LATIN_WORD = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([.,;:!?]?)")
+LOWER_LATIN_WORD = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+# Byte-level vocabularies write bytes as characters. Of the bytes in lower-case Latin words, these
+# three don't stand for the character of the same number.
+BYTE_CHARACTERS = {0x9F: 0x141, 0xA0: 0x142, 0xAD: 0x143}
+
 
 def spaced_pieces(text: bytes) -> list[bytes]:
     """Pieces for byte-level tokenizers that keep white space: each word with the white space before it.
@@ -44,11 +51,12 @@ def word_and_mark(piece: bytes) -> tuple[bytes, ...]:
 
 
 def lower_word_and_mark(piece: bytes) -> tuple[bytes, ...]:
-    """The same for tokenizers that ignore case; only plain ASCII words are lowered here."""
-    if piece.isalpha():
-        return (piece.lower(),)
-    m = WORD_AND_MARK.fullmatch(piece)
-    return (m[1].lower(), m[2]) if m else (piece,)
+    """The same for tokenizers that ignore case; Latin words are lowered here, so each is encoded once."""
+    m = LATIN_WORD.fullmatch(piece)
+    if not m:
+        return (piece,)
+    word = m[1].lower() if m[1].isascii() else m[1].decode().lower().encode()
+    return (word, m[2]) if m[2] else (word,)
 
 
 def token_count(encoding: Encoding) -> int:
@@ -127,14 +135,15 @@ class PieceEncoder:
 class WordEncoder(PieceEncoder):
     """Token ids for tokenizers that drop case and white space.
 
-    Plain lower-case words pass through such a tokenizer's earlier steps unchanged, so its merges are
-    applied to them directly.
+    Lower-case Latin words pass through such a tokenizer's earlier steps as they are, so its merges
+    are applied to them directly.
     """
 
     def _encode(self, new: set[bytes]) -> None:
         merge = self.tokenizer.model.tokenize
-        words = {p for p in new if p.isalpha()}
-        self.known.update((p, id_bytes([t.id for t in merge(p.decode())])) for p in words)
+        words = {p for p in new if LOWER_LATIN_WORD.fullmatch(p)}
+        for p in words:
+            self.known[p] = id_bytes([t.id for t in merge(p.decode("latin-1").translate(BYTE_CHARACTERS))])
         super()._encode(new - words)
 
 

@@ -79,24 +79,28 @@ def write_report_outputs(spark: SparkSession, report: DataFrame, folder: str) ->
     """Write the combined Parquet, then the CSV and per-area outputs from it; return the combined."""
     write_parquet(report.select(*REPORT_COLUMNS), f"{folder}/report")
     combined = read_report(spark, f"{folder}/report")
-    write_report_csv(combined, f"{folder}/report_csv")
+    write_report_csv(combined, f"{folder}/report_csv", single_file=False)
     write_by_key(combined, f"{folder}/by_area_parquet", f"{folder}/by_area_csv")
     return combined
 
 
-def gap_report(
-    spark: SparkSession, root: str, out: str | None = None, excluded: Sequence[str] = ()
-) -> DataFrame:
-    """Gap report from the raw tables in ``root``; writes all report outputs; returns the report."""
-    out = out or job_dir(spark, "gap_report")
+def report_from_tables(spark: SparkSession, root: str, excluded: Sequence[str] = ()) -> DataFrame:
+    """The gap report, lazily, from the raw tables in ``root``."""
     panel = panel_frame(
         read_table(spark, root, "observations"),
         read_table(spark, root, "series_payloads"),
         read_table(spark, root, "series_catalog"),
     )
-    report = gap_report_frame(panel, read_table(spark, root, "area_parameters"), excluded)
+    return gap_report_frame(panel, read_table(spark, root, "area_parameters"), excluded)
+
+
+def gap_report(
+    spark: SparkSession, root: str, out: str | None = None, excluded: Sequence[str] = ()
+) -> DataFrame:
+    """Gap report from the raw tables in ``root``; writes all report outputs; returns the report."""
+    out = out or job_dir(spark, "gap_report")
     run, folder = new_version(out)
-    combined = write_report_outputs(spark, report, folder)
+    combined = write_report_outputs(spark, report_from_tables(spark, root, excluded), folder)
     commit(spark, out, run)
     return combined
 
@@ -130,9 +134,8 @@ def full_refresh(
 def export_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The combined report as one CSV with a header, read back with its schema."""
     out = out or job_dir(spark, "export_csv")
-    report = gap_report(spark, root, out=f"{out}/report")
     run, folder = new_version(out)
-    write_report_csv(report, f"{folder}/report.csv")
+    write_report_csv(report_from_tables(spark, root), f"{folder}/report.csv")
     commit(spark, out, run)
     return read_report_csv(spark, f"{folder}/report.csv")
 
@@ -145,9 +148,8 @@ def read_gap_report_csv(spark: SparkSession, root: str, out: str | None = None)
 def export_by_key(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per-area Parquet and CSV outputs (incomplete rows dropped), read back and stacked."""
     out = out or job_dir(spark, "export_by_key")
-    report = gap_report(spark, root, out=f"{out}/report")
     run, folder = new_version(out)
-    write_by_key(report, f"{folder}/parquet", f"{folder}/csv")
+    write_by_key(report_from_tables(spark, root), f"{folder}/parquet", f"{folder}/csv")
     commit(spark, out, run)
     back = spark.read.schema(REPORT_SCHEMA).parquet(f"{folder}/parquet")
     return back.select(*REPORT_COLUMNS)

@@ -25,10 +25,6 @@ CSV_REPORT_COLUMNS = [
     "urate_peak",
     "urate_trough",
 ]
-CSV_REPORT_SCHEMA = (
-    "country STRING, quarter STRING, urate_gap DOUBLE, urate_gap_ratio DOUBLE, urate DOUBLE, "
-    "urate_ceiling DOUBLE, urate_peak DOUBLE, urate_trough DOUBLE"
-)
 REPORT_COLUMNS = [
     "area",
     "quarter",
@@ -92,7 +88,7 @@ def report_for_csv(report: DataFrame, key: str = "area") -> DataFrame:
 
 
 def write_report_csv(report: DataFrame, path: str, key: str = "area", single_file: bool = True) -> None:
-    """The combined report as CSV with a header; null as an empty field, +Infinity as ``inf``.
+    """The combined report as CSV with a header; null as an empty field.
 
     ``single_file`` gathers the rows into one file in key and quarter order, as a dashboard expects;
     the rows are then written by one task, which suits a report of one row per area and quarter.
@@ -145,15 +141,17 @@ def read_report_csv(spark: SparkSession, path: str, key: str = "area") -> DataFr
 def write_by_key(report: DataFrame, parquet_path: str, csv_path: str, key: str = "area") -> None:
     """One Parquet and one CSV output per key, rows with any null dropped, sorted by quarter.
 
-    Rows are clustered by key with one shuffle, so each key's partition folder holds one file
-    written in quarter order.
+    Rows are clustered by key with one shuffle, so each key's Parquet folder holds one file written in
+    quarter order. The CSV is written from that output, so ``report`` is computed once.
     """
     complete = report.dropna()
     clustered = complete.repartition(key).sortWithinPartitions(key, "quarter")
     clustered.write.mode("errorifexists").partitionBy(key).parquet(parquet_path)
+    written = report.sparkSession.read.schema(report.schema).parquet(parquet_path)
     (
-        report_for_csv(clustered, key)
+        report_for_csv(written, key)
         .withColumn(key, F.col("country"))
+        .sortWithinPartitions(key, "quarter")
         .write.mode("errorifexists")
         .partitionBy(key)
         .option("header", True)

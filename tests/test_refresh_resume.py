@@ -5,6 +5,7 @@ import math
 import pytest
 
 from cyclefloor.plans import gap, refresh, resume
+from cyclefloor.sources.sinks import latest_run
 
 
 def _rows(df, cols):
@@ -52,3 +53,4 @@ def test_resumed_run_equals_uninterrupted_run(spark, small, scratch):
     _same(_rows(got, want.columns), _rows(want, want.columns))
     again = resume.resume_gap_report(spark, small, run_id="r", out=scratch, buckets=4)
     assert again.count() == want.count()
+    assert latest_run(spark, scratch) == "r"

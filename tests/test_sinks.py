@@ -2,6 +2,7 @@
 
 import math
 
+from cyclefloor.plans.gap import export_by_key, report_from_tables
 from cyclefloor.sources.sinks import read_report_csv, write_by_key, write_report_csv
 
 SCHEMA = (
@@ -37,3 +38,15 @@ def test_per_key_outputs_drop_incomplete_rows(spark, scratch):
     back = spark.read.parquet(f"{scratch}/pq")
     assert back.count() == 3
     assert back.filter("area = 'b' AND quarter = '2000Q1'").first().urate_gap_ratio == float("inf")
+
+
+def test_per_area_csv_holds_the_same_rows_as_parquet(spark, scratch):
+    write_by_key(spark.createDataFrame(ROWS, SCHEMA), f"{scratch}/pq", f"{scratch}/csv")
+    back = read_report_csv(spark, f"{scratch}/csv/area=*")
+    assert sorted(map(tuple, back.collect())) == sorted(r for r in ROWS if None not in r)
+
+
+def test_export_by_area_is_the_report_without_incomplete_rows(spark, small, scratch):
+    got = export_by_key(spark, small, out=scratch).collect()
+    assert got
+    assert sorted(map(repr, got)) == sorted(map(repr, report_from_tables(spark, small).dropna().collect()))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclefloor.functions.periods import quarter_label
@@ -339,6 +339,35 @@ def multi_measure_gap_report(spark: SparkSession, root: str, out: str | None = N
     return back.select("area", "quarter", "measure", "level", "peak", "trough", "floor", "floor_lb", "gap")
 
 
+def excess_unemployed(spark: SparkSession, root: str) -> DataFrame:
+    """People unemployed beyond the cyclical floor in each quarter, over all areas.
+
+    ``slack_rate`` is their share of the labour force, in percent. Areas without a gap or without a
+    known labour force in a quarter are left out of it.
+    """
+    from cyclefloor.functions.periods import canonical_quarter
+
+    def of(measure: str, column: str) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.col(column)))
+
+    areas = (
+        multi_measure_gap_frame(spark, root)
+        .groupBy("area", canonical_quarter("quarter").alias("quarter"))
+        .agg(of("urate", "gap").alias("gap"), of("ln_lforce", "level").alias("ln_lforce"))
+        .filter(F.col("gap").isNotNull() & F.col("ln_lforce").isNotNull() & ~F.isnan("ln_lforce"))
+        .withColumn("persons", F.exp("ln_lforce"))
+    )
+    return (
+        areas.groupBy("quarter")
+        .agg(
+            F.count("area").alias("n_areas"),
+            F.sum("persons").alias("labour_force"),
+            F.sum(F.col("persons") * F.col("gap") / 100).alias("excess_unemployed"),
+        )
+        .withColumn("slack_rate", 100 * F.col("excess_unemployed") / F.col("labour_force"))
+    )
+
+
 def exclude_keys(spark: SparkSession, root: str, excluded: Sequence[str] = ()) -> DataFrame:
     """quarterly_measures rows whose area is not in ``excluded`` (exact match), columns unchanged."""
     qm = read_table(spark, root, "quarterly_measures")

@@ -2,11 +2,13 @@
 
 ``realtime_gap_history`` redoes the estimate on every truncation of each quarterly series;
 ``turning_point_revisions`` dates the turning points on the panel as published at two dates and
-lines the two sets up.
+lines the two sets up; ``gap_report_vintage`` does the same with the gap report.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +17,19 @@ from cyclefloor.operators.floor import date_and_floor
 from cyclefloor.operators.realtime import realtime_floor, running_threshold
 from cyclefloor.operators.series import add_threshold, number_positions
 from cyclefloor.operators.turning_points import flag_turning_points, turning_point_rows
+from cyclefloor.plans.gap import gap_report_frame
 from cyclefloor.plans.panel import vintage_panel
 from cyclefloor.plans.quarterly import urate_series
+from cyclefloor.session import job_dir
 from cyclefloor.sources.parameters import attach_parameters
+from cyclefloor.sources.sinks import commit, new_version, write_parquet
 from cyclefloor.sources.tables import read_table
 
 # Default vintage dates compared by the revision query.
 DEFAULT_OLD = "2012-01-01"
 DEFAULT_NEW = "2020-01-01"
+REPORT_AS_OF = "2019-12-31"
+ALL_PUBLISHED = "9999-12-31"
 
 
 def realtime_gap_history(spark: SparkSession, root: str) -> DataFrame:
@@ -71,3 +78,34 @@ def turning_point_revisions(
         F.coalesce("in_old", F.lit(False)).alias("in_old"),
         F.coalesce("in_new", F.lit(False)).alias("in_new"),
     )
+
+
+def gap_report_vintage(
+    spark: SparkSession,
+    root: str,
+    as_of: str = REPORT_AS_OF,
+    excluded: Sequence[str] = (),
+    out: str | None = None,
+) -> DataFrame:
+    """The gap report as it would have looked on ``as_of``, next to the gap estimated from all data.
+
+    Each report has its own thresholds, turning points and floors. One row per area and quarter of
+    the earlier report; the revised gap is null where the later report has none. Written as Parquet.
+    """
+    obs = read_table(spark, root, "observations")
+    catalog = read_table(spark, root, "series_catalog")
+    params = read_table(spark, root, "area_parameters")
+
+    def report(date: str) -> DataFrame:
+        return gap_report_frame(vintage_panel(obs, catalog, date), params, excluded)
+
+    revised = report(ALL_PUBLISHED).select("area", "quarter", F.col("urate_gap").alias("urate_gap_revised"))
+    compared = report(as_of).join(revised, ["area", "quarter"], "left").select(
+        "area", "quarter", "urate", "urate_ceiling", "urate_gap", "urate_gap_ratio", "urate_peak", "urate_trough",
+        "urate_gap_revised", (F.col("urate_gap_revised") - F.col("urate_gap")).alias("gap_revision"),
+    )
+    out = out or job_dir(spark, "gap_report_vintage")
+    run, folder = new_version(out)
+    write_parquet(compared, folder)
+    commit(spark, out, run)
+    return spark.read.schema(compared.schema).parquet(folder)

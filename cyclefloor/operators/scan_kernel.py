@@ -1,4 +1,4 @@
-"""The turning-point scan, run once per series inside a grouped map.
+"""The turning-point scan, run once per series.
 
 The rule moves a candidate cursor forward and jumps back after every turning point, so it cannot be
 written as a window function; it runs as plain Python over one series at a time. A series is short
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
 
 
@@ -49,26 +48,6 @@ def scan(levels: list[float], theta: float | None) -> tuple[list[int], list[int]
     return peaks, troughs
 
 
-def make_flagger(value: str, theta: str, peak: str, trough: str):
-    """A grouped-map function adding 0/1 ``peak`` and ``trough`` columns to one series."""
-
-    def flag(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos", kind="stable").reset_index(drop=True)
-        n = len(pdf)
-        t = pdf[theta].iloc[0] if n else None
-        t = None if t is None or pd.isna(t) else float(t)
-        peaks, troughs = scan(pdf[value].astype("float64").tolist(), t)
-        p = np.zeros(n, dtype="int32")
-        tr = np.zeros(n, dtype="int32")
-        p[peaks] = 1
-        tr[troughs] = 1
-        pdf[peak] = p
-        pdf[trough] = tr
-        return pdf
-
-    return flag
-
-
 def realtime_floor(levels: list[float], thetas: list[float | None]) -> list[float | None]:
     """The hard-bounded floor at each position ``t`` as estimated from positions ``0..t`` only.
 

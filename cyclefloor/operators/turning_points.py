@@ -3,9 +3,8 @@
 ``flag_turning_points`` gathers each series' positions and levels in order with a whole-series
 window, runs the scan of :mod:`cyclefloor.operators.scan_kernel` on the first row of each series
 with an Arrow-batched pandas UDF, and spreads the resulting peak and trough positions over the
-series with another window. The input is already hash-partitioned by the key (the position window
-put it there) and every step keeps that partitioning, so dating adds no exchange and no second
-pass over the input; one array of levels per series crosses to Python.
+series with another window. One array of levels per series crosses to Python. Spark does not know the
+partitioning after that step, so the last window shuffles the rows of the series by key once more.
 """
 
 from __future__ import annotations
@@ -41,17 +40,6 @@ def _points(value: str, window=None) -> F.Column:
     return F.array_sort(collected if window is None else collected.over(window))
 
 
-def turning_point_positions(
-    series: DataFrame, value: str, keys: str | Sequence[str] = "area", theta: str = "theta"
-) -> DataFrame:
-    """One row per series: ``keys, peaks, troughs`` (arrays of positions)."""
-    ks = _keys(keys)
-    gathered = series.groupBy(*ks).agg(_points(value).alias("_pts"), F.first(theta).alias("_theta"))
-    return gathered.select(*ks, _scan_column("_pts", "_theta").alias("_tp")).select(
-        *ks, F.col("_tp.peaks").alias("peaks"), F.col("_tp.troughs").alias("troughs")
-    )
-
-
 def flag_turning_points(
     series: DataFrame,
     value: str,

@@ -34,10 +34,9 @@ def _scan_column(pts, theta):
     return scan(F.transform(pts, lambda x: x.getField("p")), F.transform(pts, lambda x: x.getField("v")), theta)
 
 
-def _points(value: str, window=None) -> F.Column:
-    """Positions and levels of a series in position order (over ``window`` when given)."""
-    collected = F.collect_list(F.struct(F.col("pos").alias("p"), F.col(value).alias("v")))
-    return F.array_sort(collected if window is None else collected.over(window))
+def _points(value: str, window) -> F.Column:
+    """Positions and levels of a series in position order, over ``window``."""
+    return F.array_sort(F.collect_list(F.struct(F.col("pos").alias("p"), F.col(value).alias("v"))).over(window))
 
 
 def flag_turning_points(

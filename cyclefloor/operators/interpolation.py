@@ -3,150 +3,110 @@
 Anchors are the rows flagged as peaks, with their own level: ``(x_i, v_i), i = 1..m``, ``x = pos``.
 
 - Quadratic spline (``m >= 3``): the piecewise quadratic with a continuous first derivative through
-  every anchor, with breakpoints at the midpoints ``(x_j + x_(j+1)) / 2`` for ``j = 2 .. m-2`` only.
-  In B-spline form with edges ``e_0 = e_1 = x_1``, ``e_j`` those midpoints and
-  ``e_(m-1) = e_m = x_m``, piece ``j`` (``e_(j-1) <= x < e_j``) is
-  ``A q_(j-1) + (1 - A - C) q_j + C q_(j+1)`` with
-  ``A = (e_j - x)^2 / ((e_j - e_(j-2)) (e_j - e_(j-1)))`` and
-  ``C = (x - e_(j-1))^2 / ((e_(j+1) - e_(j-1)) (e_j - e_(j-1)))``.
-  Requiring the curve to pass through the anchors gives a tridiagonal system for ``q``, solved
-  once per series by the Thomas algorithm.
+  every anchor. Each inner anchor has a parabola of its own, which reaches halfway to the next inner
+  anchors and all the way to the first or last one.
 - Linear (``m >= 2``): straight lines between consecutive anchors, null outside ``[x_1, x_m]``.
 - Carry (``m >= 1``): linear inside, the last anchor's level after ``x_m``, null before ``x_1``.
 - Auto: quadratic, else linear, else carry, by anchor count.
 - Extended: auto inside; before ``x_1`` and after ``x_m`` straight lines along the chord slopes of
   the first and last anchor pairs; one anchor gives a constant.
 
-Plan shape: the anchors of a series (bounded by the series length, itself bounded by the quarters
-it spans) are gathered with a whole-series window, the system is solved once per series with
-Spark's ``aggregate`` higher-order function, and each row finds its piece from a running anchor
-count. Everything runs in the JVM, in the partitioning the series already has. Array reads use ``get``,
-which gives null past the end, so a series with too few anchors yields nulls, not errors.
+With ``b_i`` the slope of the parabola at its anchor, ``h_i`` the distance from anchor i to the next and
+``s_i`` the slope of the chord between them, parabolas that meet halfway in value and slope satisfy
+``b_(i-1)/h_(i-1) + 3 b_i (1/h_(i-1) + 1/h_i) + b_(i+1)/h_i = 4 (s_(i-1)/h_(i-1) + s_i/h_i)``.
+Next to an end anchor, the parabola passes through it instead: that side has 2 for 3, 2 for 4 and no
+neighbour. This tridiagonal system is solved once per series, by elimination.
+
+Plan shape: a series is solved on its first row, and a window spreads the solved anchors over its rows.
+Each row then evaluates one line or parabola of the anchor it is nearest to. Everything runs in the JVM,
+in the partitioning the series already has. Filters on a floor stop at that window, so they copy only
+the short expression of a row and never the solution.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclefloor.operators.series import _keys, running, whole_series
 
-# Edges e_0 .. e_m of the spline pieces (0-based arrays; get(_xs, k - 1) is x_k).
-_EDGES = """
-CASE WHEN _m >= 3 THEN transform(sequence(0, _m), k ->
-  CASE WHEN k <= 1 THEN get(_xs, 0)
-       WHEN k >= _m - 1 THEN get(_xs, _m - 1)
-       ELSE (get(_xs, k - 1) + get(_xs, k)) / 2 END) END
-"""
 
-# Coefficients of the anchor equations j = 2 .. m-1 at x = x_j, on piece j.
-_ROWS = """
-CASE WHEN _m >= 3 AND _first THEN transform(sequence(2, _m - 1), j -> named_struct(
-  'a', (get(_e, j) - get(_xs, j - 1)) * (get(_e, j) - get(_xs, j - 1)) / ((get(_e, j) - get(_e, j - 2)) * (get(_e, j) - get(_e, j - 1))),
-  'c', (get(_xs, j - 1) - get(_e, j - 1)) * (get(_xs, j - 1) - get(_e, j - 1)) / ((get(_e, j + 1) - get(_e, j - 1)) * (get(_e, j) - get(_e, j - 1))),
-  'v', get(_vs, j - 1))) END
-"""
+def _anchors(flag: str, value: str) -> Column:
+    """Aggregate: positions and levels of the flagged rows."""
+    return F.collect_list(F.when(F.col(flag) == 1, F.struct(F.col("pos").cast("double").alias("x"), F.col(value).alias("v"))))
 
-# Thomas forward sweep; row 1 is q_1 = v_1, so cp starts at 0 and dp at v_1.
-_FORWARD = """
-CASE WHEN _m >= 3 AND _first THEN aggregate(_rows,
-  named_struct('cp', array(CAST(0 AS DOUBLE)), 'dp', array(get(_vs, 0))),
-  (acc, r) -> named_struct(
-    'cp', concat(acc.cp, array(r.c / ((1D - r.a - r.c) - r.a * element_at(acc.cp, -1)))),
-    'dp', concat(acc.dp, array((r.v - r.a * element_at(acc.dp, -1))
-                               / ((1D - r.a - r.c) - r.a * element_at(acc.cp, -1)))))) END
-"""
 
-# Back substitution from q_m = v_m down to q_1.
-_BACK = """
-CASE WHEN _m >= 3 AND _first THEN aggregate(sequence(_m - 1, 1, -1), array(get(_vs, _m - 1)),
-  (q, i) -> concat(array(get(_fw.dp, i - 1) - get(_fw.cp, i - 1) * q[0]), q)) END
-"""
+def _gaps(anchors: str) -> Column:
+    """Each anchor with the distance and slope to the next one (null for the last), and whether that
+    gap touches an end anchor (1 or 0)."""
 
-# The spline piece of a row: from the number of anchors at or before it (_i).
-_PIECE = """
-CASE WHEN _m >= 3 THEN least(greatest(
-  CASE WHEN _i <= 1 THEN 2 WHEN _x < get(_e, _i) THEN _i ELSE _i + 1 END, 2), _m - 1) END
-"""
+    def gap(a: Column, k: Column) -> Column:
+        after = F.get(F.col(anchors), k + 1)
+        return F.struct(
+            a["x"].alias("x"),
+            a["v"].alias("v"),
+            (after["x"] - a["x"]).alias("h"),
+            ((after["v"] - a["v"]) / (after["x"] - a["x"])).alias("s"),
+            F.when((k == 0) | (k == F.size(anchors) - 2), 1.0).otherwise(0.0).alias("outer"),
+        )
 
-_QUADRATIC = """
-CASE WHEN _m >= 3 AND _x >= get(_xs, 0) AND _x <= get(_xs, _m - 1) THEN
-  coalesce(_anchor,
-    (get(_e, _j) - _x) * (get(_e, _j) - _x) / ((get(_e, _j) - get(_e, _j - 2)) * (get(_e, _j) - get(_e, _j - 1))) * get(_q, _j - 2)
-    + (1D - (get(_e, _j) - _x) * (get(_e, _j) - _x) / ((get(_e, _j) - get(_e, _j - 2)) * (get(_e, _j) - get(_e, _j - 1)))
-          - (_x - get(_e, _j - 1)) * (_x - get(_e, _j - 1)) / ((get(_e, _j + 1) - get(_e, _j - 1)) * (get(_e, _j) - get(_e, _j - 1))))
-      * get(_q, _j - 1)
-    + (_x - get(_e, _j - 1)) * (_x - get(_e, _j - 1)) / ((get(_e, _j + 1) - get(_e, _j - 1)) * (get(_e, _j) - get(_e, _j - 1))) * get(_q, _j))
-END
-"""
+    return F.transform(anchors, gap)
+
+
+def _elimination(gaps: str) -> Column:
+    """For each anchor but the last, its slope as ``shift - ratio * (slope at the next anchor)``."""
+
+    def row(done: Column, k: Column) -> Column:
+        left, right, last = F.get(F.col(gaps), k - 1), F.get(F.col(gaps), k), F.element_at(done, -1)
+        coupling = (1 - left["outer"]) / left["h"]
+        pivot = (3 - left["outer"]) / left["h"] + (3 - right["outer"]) / right["h"] - coupling * last["ratio"]
+        pull = sum((4 - 2 * g["outer"]) * g["s"] / g["h"] for g in (left, right))
+        return F.concat(
+            done,
+            F.array(
+                F.struct(
+                    ((1 - right["outer"]) / right["h"] / pivot).alias("ratio"),
+                    ((pull - coupling * last["shift"]) / pivot).alias("shift"),
+                )
+            ),
+        )
 
-_LINEAR = """
-CASE WHEN _m >= 2 AND _x >= get(_xs, 0) AND _x <= get(_xs, _m - 1) THEN
-  CASE WHEN _x = get(_xs, _i - 1) THEN get(_vs, _i - 1)
-       ELSE (get(_vs, _i) - get(_vs, _i - 1)) / (get(_xs, _i) - get(_xs, _i - 1)) * (_x - get(_xs, _i - 1)) + get(_vs, _i - 1) END
-END
-"""
+    start = F.array(F.struct(F.lit(0.0).alias("ratio"), F.lit(0.0).alias("shift")))
+    inner = F.sequence(F.lit(1), F.size(gaps) - 2)
+    return F.when(F.size(gaps) >= 3, F.aggregate(inner, start, row))
 
-_CARRY = """
-CASE WHEN _m >= 1 AND _x >= get(_xs, 0) THEN
-  CASE WHEN _x >= get(_xs, _m - 1) THEN get(_vs, _m - 1) ELSE _linear END
-END
-"""
 
-_HEAD = "CASE WHEN _m >= 2 THEN (get(_vs, 1) - get(_vs, 0)) / (get(_xs, 1) - get(_xs, 0)) END"
-_TAIL = "CASE WHEN _m >= 2 THEN (get(_vs, _m - 1) - get(_vs, _m - 2)) / (get(_xs, _m - 1) - get(_xs, _m - 2)) END"
+def _slopes(elimination: str) -> Column:
+    """The slope of the parabola at each anchor; end anchors have none and hold 0."""
+    return F.aggregate(
+        F.reverse(elimination),
+        F.array(F.lit(0.0)),
+        lambda b, r: F.concat(F.array(r["shift"] - r["ratio"] * b[0]), b),
+    )
 
-_EXTENDED = """
-CASE WHEN _m = 1 THEN get(_vs, 0)
-     WHEN _m >= 2 AND _x < get(_xs, 0) THEN get(_vs, 0) - (get(_xs, 0) - _x) * _head
-     WHEN _m >= 2 AND _x > get(_xs, _m - 1) THEN get(_vs, _m - 1) + (_x - get(_xs, _m - 1)) * _tail
-     WHEN _m >= 2 THEN _auto
-END
-"""
 
-_METHOD = (
-    "CASE WHEN _m >= 3 THEN 'quadratic' WHEN _m = 2 THEN 'linear' WHEN _m = 1 THEN 'carry' END"
-)
-
-def _anchor_arrays(anchors: str = "_anchors"):
-    return (
-        F.transform(anchors, lambda a: a.getField("x")),
-        F.transform(anchors, lambda a: a.getField("v")),
-    )
+def _solved(gaps: str, slopes: str) -> Column:
+    """Each anchor with the slope of the line that leaves it, and the slope and bend of its parabola.
 
+    The last anchor's line continues the one before; a single anchor's line is level.
+    """
 
-def _anchor_list(flag: str, value: str, window=None):
-    collected = F.collect_list(
-        F.when(
-            F.col(flag) == 1,
-            F.struct(F.col("pos").cast("double").alias("x"), F.col(value).alias("v")),
+    def solve(g: Column, k: Column) -> Column:
+        inner = (k > 0) & (k < F.size(gaps) - 1)
+        b = F.get(F.col(slopes), k)
+        to_end = (g["s"] - b) / g["h"]
+        halfway = (4 * g["s"] - 3 * b - F.get(F.col(slopes), k + 1)) / (2 * g["h"])
+        return F.struct(
+            g["x"].alias("x"),
+            g["v"].alias("v"),
+            F.coalesce(g["s"], F.get(F.col(gaps), k - 1)["s"], F.lit(0.0)).alias("line"),
+            F.when(inner, b).alias("slope"),
+            F.when(inner, F.when(g["outer"] == 1, to_end).otherwise(halfway)).alias("bend"),
         )
-    )
-    return F.array_sort(collected if window is None else collected.over(window))
-
 
-def anchor_coefficients(
-    df: DataFrame, keys: str | Sequence[str], flag: str, value: str
-) -> DataFrame:
-    """One row per series: anchor positions and levels, spline edges and coefficients, slopes."""
-    ks = _keys(keys)
-    xs, vs = _anchor_arrays()
-    return (
-        df.groupBy(*ks)
-        .agg(_anchor_list(flag, value).alias("_anchors"))
-        .select(*ks, xs.alias("_xs"), vs.alias("_vs"))
-        .withColumn("_m", F.size("_xs"))
-        .withColumn("_first", F.lit(True))
-        .withColumn("_e", F.expr(_EDGES))
-        .withColumn("_rows", F.expr(_ROWS))
-        .withColumn("_fw", F.expr(_FORWARD))
-        .withColumn("_q", F.expr(_BACK))
-        .withColumn("_head", F.expr(_HEAD))
-        .withColumn("_tail", F.expr(_TAIL))
-        .drop("_rows", "_fw", "_first")
-    )
+    return F.transform(gaps, solve)
 
 
 def fill_floor(
@@ -161,63 +121,66 @@ def fill_floor(
     Adds ``<prefix>_n_anchors``, ``_method``, ``_quadratic``, ``_linear``, ``_carry``, ``_auto``,
     ``_extended`` (the unclamped floor), ``_head_slope`` and ``_tail_slope``. Unused columns are
     pruned by the optimizer.
-
-    The anchors of a series are gathered with a whole-series window, the spline system is solved on
-    the series' first row only and its coefficients are spread over the series by a second window.
-    The plan is one pipeline over the partitioning the input already has: no join back, no second
-    evaluation of the input, and constant work per row apart from carrying the anchor list.
     """
     ks = _keys(keys)
     whole = whole_series(ks)
-    xs, vs = _anchor_arrays()
     rows = (
-        df.withColumn("_i", F.sum(flag).over(running(ks)).cast("int"))
-        .withColumn("_anchors", _anchor_list(flag, value, whole))
-        .withColumn("_first", F.col("pos") == F.min("pos").over(whole))
-        .withColumn("_x", F.col("pos").cast("double"))
-        .withColumn("_anchor", F.when(F.col(flag) == 1, F.col(value)))
-        .withColumn("_xs", xs)
-        .withColumn("_vs", vs)
-        .withColumn("_m", F.size("_xs"))
-        .withColumn("_e", F.expr(_EDGES))
-        .withColumn("_rows", F.expr(_ROWS))
-        .withColumn("_fw", F.expr(_FORWARD))
-        .withColumn("_q", F.first(F.expr(_BACK), ignorenulls=True).over(whole))
-        .withColumn("_head", F.expr(_HEAD))
-        .withColumn("_tail", F.expr(_TAIL))
-        .withColumn("_j", F.expr(_PIECE))
-        .withColumn("_linear", F.expr(_LINEAR))
-        .withColumn("_auto", F.expr(f"CASE WHEN _m >= 3 THEN {_QUADRATIC} WHEN _m = 2 THEN _linear "
-                                    f"WHEN _m = 1 THEN {_CARRY} END"))
+        df.withColumns(
+            {
+                "_passed": F.sum(flag).over(running(ks)).cast("int"),
+                "_first": F.col("pos") == F.min("pos").over(whole),
+                "_anchors": _anchors(flag, value).over(whole),
+            }
+        )
+        .withColumn("_anchors", F.when(F.col("_first"), F.array_sort("_anchors")))
+        .withColumn("_gaps", _gaps("_anchors"))
+        .withColumn("_elimination", _elimination("_gaps"))
+        .withColumn("_slopes", _slopes("_elimination"))
+        .withColumn("_fit", F.first(_solved("_gaps", "_slopes"), ignorenulls=True).over(whole))
     )
+    m, passed, x, at_anchor = F.size("_fit"), F.col("_passed"), F.col("pos"), F.col(flag) == 1
+    here, after = F.get("_fit", F.greatest(passed, F.lit(1)) - 1), F.get("_fit", passed)
+    line = here["v"] + (x - here["x"]) * here["line"]
+    nearer = here["slope"].isNull() | (x - here["x"] >= after["x"] - x)
+    near = F.when(after["slope"].isNotNull() & nearer, after).otherwise(here)
+    d = x - near["x"]
+    parabola = near["v"] + d * (near["slope"] + d * near["bend"])
+
+    between = (passed >= 1) & (passed < m)
+    inside = between | at_anchor
+    curve = F.when(at_anchor, line).otherwise(parabola)
+    carry = F.when(passed >= 1, F.when(between, line).otherwise(here["v"]))
     return rows.select(
         *df.columns,
-        F.col("_m").cast("int").alias(f"{prefix}_n_anchors"),
-        F.expr(_METHOD).alias(f"{prefix}_method"),
-        F.expr(_QUADRATIC).alias(f"{prefix}_quadratic"),
-        F.col("_linear").alias(f"{prefix}_linear"),
-        F.expr(_CARRY).alias(f"{prefix}_carry"),
-        F.col("_auto").alias(f"{prefix}_auto"),
-        F.expr(_EXTENDED).alias(f"{prefix}_extended"),
-        F.col("_head").alias(f"{prefix}_head_slope"),
-        F.col("_tail").alias(f"{prefix}_tail_slope"),
+        m.alias(f"{prefix}_n_anchors"),
+        F.when(m >= 3, "quadratic").when(m == 2, "linear").when(m == 1, "carry").alias(f"{prefix}_method"),
+        F.when((m >= 3) & inside, curve).alias(f"{prefix}_quadratic"),
+        F.when((m >= 2) & inside, line).alias(f"{prefix}_linear"),
+        carry.alias(f"{prefix}_carry"),
+        F.when(m == 1, carry).when(inside, F.when(m >= 3, curve).otherwise(line)).alias(f"{prefix}_auto"),
+        F.when((m >= 3) & between, curve).otherwise(line).alias(f"{prefix}_extended"),
+        F.when(m >= 2, F.get("_fit", F.lit(0))["line"]).alias(f"{prefix}_head_slope"),
+        F.when(m >= 2, F.get("_fit", m - 1)["line"]).alias(f"{prefix}_tail_slope"),
     )
 
 
-def clamp(floor: str, level: str):
+def clamp(floor: str, level: str) -> Column:
     """Hard bound: cap the floor at the level, then raise negatives to 0; a null floor stays null."""
     f = F.col(floor)
     return F.when(f.isNotNull(), F.greatest(F.least(f, F.col(level)), F.lit(0.0)))
 
 
-def edge_slopes(
-    df: DataFrame, keys: str | Sequence[str], flag: str, value: str
-) -> DataFrame:
+def edge_slopes(df: DataFrame, keys: str | Sequence[str], flag: str, value: str) -> DataFrame:
     """Per series: number of anchors and the head and tail chord slopes (null below two anchors)."""
-    ks = _keys(keys)
-    return anchor_coefficients(df, ks, flag, value).select(
-        *ks,
-        F.col("_m").cast("int").alias("n_peaks"),
-        F.col("_head").alias("head_slope"),
-        F.col("_tail").alias("tail_slope"),
+    gaps = F.col("_gaps")
+    return (
+        df.groupBy(*_keys(keys))
+        .agg(F.array_sort(_anchors(flag, value)).alias("_anchors"))
+        .withColumn("_gaps", _gaps("_anchors"))
+        .select(
+            *_keys(keys),
+            F.size("_anchors").alias("n_peaks"),
+            F.get(gaps, F.lit(0))["s"].alias("head_slope"),
+            F.get(gaps, F.size(gaps) - 2)["s"].alias("tail_slope"),
+        )
     )

@@ -116,3 +116,12 @@ def test_dense_solution_passes_through_anchors():
     xs, vs = [1.0, 4.0, 8.0, 11.0, 14.0], [5.0, 6.0, 4.0, 5.5, 3.0]
     assert dense_spline(xs, vs, xs) == pytest.approx(vs)
     assert not math.isnan(dense_spline(xs, vs, [9.5])[0])
+
+
+def test_filter_on_a_floor_does_not_copy_the_solution(rows):
+    filled = fill_floor(rows, "area", "peak", "urate", prefix="f")
+
+    def solutions(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("aggregate(")
+
+    assert 0 < solutions(filled.filter("f_extended > 1")) <= solutions(filled)

@@ -18,7 +18,7 @@ from cyclefloor.functions.periods import quarter_start_from_label
 from cyclefloor.operators.floor import date_and_floor, gap_columns
 from cyclefloor.operators.series import add_threshold, number_positions
 from cyclefloor.plans.panel import panel_frame, read_panel
-from cyclefloor.session import job_dir
+from cyclefloor.session import job_dir, materialize
 from cyclefloor.sources.parameters import attach_parameters
 from cyclefloor.sources.sinks import (
     REPORT_COLUMNS,
@@ -149,7 +149,7 @@ def export_by_key(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """Per-area Parquet and CSV outputs (incomplete rows dropped), read back and stacked."""
     out = out or job_dir(spark, "export_by_key")
     run, folder = new_version(out)
-    write_by_key(report_from_tables(spark, root), f"{folder}/parquet", f"{folder}/csv")
+    write_by_key(materialize(report_from_tables(spark, root)), f"{folder}/parquet", f"{folder}/csv")
     commit(spark, out, run)
     back = spark.read.schema(REPORT_SCHEMA).parquet(f"{folder}/parquet")
     return back.select(*REPORT_COLUMNS)

@@ -1,6 +1,7 @@
 """The report CSV reads back to the same values, infinities and nulls included."""
 
 import math
+import os
 
 from cyclefloor.plans.gap import export_by_key, report_from_tables
 from cyclefloor.sources.sinks import read_report_csv, write_by_key, write_report_csv
@@ -50,3 +51,15 @@ def test_export_by_area_is_the_report_without_incomplete_rows(spark, small, scra
     got = export_by_key(spark, small, out=scratch).collect()
     assert got
     assert sorted(map(repr, got)) == sorted(map(repr, report_from_tables(spark, small).dropna().collect()))
+
+
+def test_area_without_a_complete_row_has_empty_outputs(spark, scratch):
+    rows = [*ROWS, ("no peak: 1", "2000Q1", None, None, 5.0, None, 0, 0)]
+    write_by_key(spark.createDataFrame(rows, SCHEMA), f"{scratch}/pq", f"{scratch}/csv")
+    assert sorted(f for f in os.listdir(f"{scratch}/pq") if f.startswith("area=")) == sorted(
+        f for f in os.listdir(f"{scratch}/csv") if f.startswith("area=")
+    )
+    assert spark.read.schema(SCHEMA).parquet(f"{scratch}/pq").count() == 3
+    assert read_report_csv(spark, f"{scratch}/csv/area=no*").count() == 0
+    assert read_report_csv(spark, f"{scratch}/csv/area=*").count() == 3
+    assert spark.read.schema(SCHEMA).parquet(f"{scratch}/pq/area=no*").count() == 0

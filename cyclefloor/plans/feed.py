@@ -86,7 +86,7 @@ def parse_observations(spark: SparkSession, root: str) -> DataFrame:
 def validate_payloads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every fetch classified; unusable ones also written to a quarantine table for refetching."""
     out = out or job_dir(spark, "validate_payloads")
-    checked = pl.validate_payloads(_t(spark, root, "series_payloads"))
+    checked = pl.validate_payloads(_t(spark, root, "series_payloads")).drop("fetched_at")
     run, folder = new_version(out)
     write_parquet(checked, f"{folder}/fetches")
     back = spark.read.parquet(f"{folder}/fetches")

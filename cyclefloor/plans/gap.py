@@ -114,7 +114,7 @@ def full_refresh(
     ``by_area_parquet`` and ``by_area_csv``. Readers see the new outputs only once all are written.
     """
     from cyclefloor.operators.observations import quarantine_observations
-    from cyclefloor.sources.payloads import payload_quarantine
+    from cyclefloor.sources.payloads import payload_quarantine, validate_payloads
 
     out = out or job_dir(spark, "full_refresh")
     obs = read_table(spark, root, "observations")
@@ -122,8 +122,9 @@ def full_refresh(
     catalog = read_table(spark, root, "series_catalog")
     run, folder = new_version(out)
     write_parquet(quarantine_observations(obs), f"{folder}/quarantine/observations")
-    write_parquet(payload_quarantine(payloads), f"{folder}/quarantine/payloads")
-    write_parquet(panel_frame(obs, payloads, catalog).select("area", "quarter", "urate"), f"{folder}/panel")
+    checked = materialize(validate_payloads(payloads))
+    write_parquet(payload_quarantine(checked), f"{folder}/quarantine/payloads")
+    write_parquet(panel_frame(obs, payloads, catalog, checked).select("area", "quarter", "urate"), f"{folder}/panel")
     panel = read_panel(spark, f"{folder}/panel")
     report = gap_report_frame(panel, read_table(spark, root, "area_parameters"), excluded)
     combined = write_report_outputs(spark, report, folder)

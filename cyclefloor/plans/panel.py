@@ -22,9 +22,9 @@ from cyclefloor.operators.observations import (
     quarantine_observations,
     resample_mean,
 )
-from cyclefloor.session import job_dir
+from cyclefloor.session import job_dir, materialize
 from cyclefloor.sources.catalog import latest_catalog
-from cyclefloor.sources.payloads import latest_payload_observations, payload_quarantine
+from cyclefloor.sources.payloads import latest_payload_observations, payload_quarantine, validate_payloads
 from cyclefloor.sources.sinks import commit, new_version, write_parquet
 from cyclefloor.sources.tables import read_table
 
@@ -36,9 +36,9 @@ def feed_values(observations: DataFrame, as_of=None) -> DataFrame:
     return current_values(clean_observations(observations), as_of=as_of)
 
 
-def payload_values(payloads: DataFrame) -> DataFrame:
-    """Cleaned observations of each series' latest usable fetch."""
-    parsed = latest_payload_observations(payloads).withColumn("loaded_at", F.col("fetched_at"))
+def payload_values(payloads: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+    """Cleaned observations of each series' latest usable fetch (``checked``: the fetches' stored checks)."""
+    parsed = latest_payload_observations(payloads, checked).withColumn("loaded_at", F.col("fetched_at"))
     return clean_observations(parsed.select("series_id", "date", "value", "realtime_start", "realtime_end", "loaded_at"))
 
 
@@ -50,12 +50,17 @@ def panel_from_values(values: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def panel_frame(observations: DataFrame, payloads: DataFrame | None, catalog: DataFrame) -> DataFrame:
-    """The quarterly panel, lazily: feed values plus latest-payload values, pooled per area."""
+def panel_frame(
+    observations: DataFrame, payloads: DataFrame | None, catalog: DataFrame, checked: DataFrame | None = None
+) -> DataFrame:
+    """The quarterly panel, lazily: feed values plus latest-payload values, pooled per area.
+
+    ``checked``: the stored checks of the payloads, if there are any.
+    """
     cols = ["series_id", "obs_date", "level", "exact"]
     values = feed_values(observations).select(*cols)
     if payloads is not None:
-        values = values.unionByName(payload_values(payloads).select(*cols))
+        values = values.unionByName(payload_values(payloads, checked).select(*cols))
     return panel_from_values(values, catalog)
 
 
@@ -89,7 +94,8 @@ def build_panel(spark: SparkSession, root: str, out: str | None = None) -> DataF
     catalog = read_table(spark, root, "series_catalog")
     run, qdir = new_version(f"{out}/quarantine")
     write_parquet(quarantine_observations(obs), f"{qdir}/observations")
-    write_parquet(payload_quarantine(payloads), f"{qdir}/payloads")
+    checked = materialize(validate_payloads(payloads))
+    write_parquet(payload_quarantine(checked), f"{qdir}/payloads")
     commit(spark, f"{out}/quarantine", run)
-    path = write_panel(spark, panel_frame(obs, payloads, catalog), f"{out}/panel")
+    path = write_panel(spark, panel_frame(obs, payloads, catalog, checked), f"{out}/panel")
     return read_panel(spark, path)

@@ -54,7 +54,7 @@ def _reason(parsed: DataFrame) -> DataFrame:
 
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per fetch: ``valid``, ``reason``, ``n_obs`` (array length) and ``n_missing``."""
+    """One row per fetch: ``valid``, ``reason``, ``n_obs`` (array length), ``n_missing`` and ``fetched_at``."""
     checked = _reason(parse_bodies(payloads))
     return checked.select(
         "fetch_id",
@@ -72,6 +72,7 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
                 F.lit(0),
             ),
         ).cast("int").alias("n_missing"),
+        "fetched_at",
     )
 
 
@@ -98,9 +99,11 @@ def parse_observations(payloads: DataFrame) -> DataFrame:
 
 def latest_payload_per_series(payloads: DataFrame) -> DataFrame:
     """Per series with a usable fetch: the latest one (ties: larger fetch id) and its fetch count."""
-    checked = _reason(parse_bodies(payloads)).select(
-        "fetch_id", "series_id", "fetched_at", F.col("reason").isNull().alias("valid")
-    )
+    return latest_valid_fetch(validate_payloads(payloads))
+
+
+def latest_valid_fetch(checked: DataFrame) -> DataFrame:
+    """The same from the rows of :func:`validate_payloads`."""
     best = F.max(F.when(F.col("valid"), F.struct("fetched_at", "fetch_id"))).alias("_b")
     return (
         checked.groupBy("series_id")
@@ -110,22 +113,26 @@ def latest_payload_per_series(payloads: DataFrame) -> DataFrame:
     )
 
 
-def latest_payload_observations(payloads: DataFrame) -> DataFrame:
-    """Observations of each series' latest usable fetch (one fetch per series)."""
-    chosen = latest_payload_per_series(payloads).select("fetch_id")
-    return parse_observations(payloads).join(chosen, "fetch_id", "left_semi")
+def latest_payload_observations(payloads: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+    """Observations of each series' latest usable fetch (one fetch per series).
+
+    Only the chosen bodies are flattened. ``checked``: the stored rows of :func:`validate_payloads`,
+    which saves parsing all bodies again to choose.
+    """
+    chosen = latest_valid_fetch(validate_payloads(payloads) if checked is None else checked).select("fetch_id")
+    return parse_observations(payloads.join(chosen, "fetch_id", "left_semi"))
 
 
-def payload_quarantine(payloads: DataFrame) -> DataFrame:
-    """Unusable fetches with the reason, for refetching."""
-    v = validate_payloads(payloads)
-    return v.filter(~F.col("valid")).select("fetch_id", "series_id", "status", "reason")
+def payload_quarantine(checked: DataFrame) -> DataFrame:
+    """Unusable fetches with the reason, for refetching, from the rows of :func:`validate_payloads`."""
+    return checked.filter(~F.col("valid")).select("fetch_id", "series_id", "status", "reason")
 
 
 __all__ = [
     "PAYLOAD_SCHEMA",
     "latest_payload_observations",
     "latest_payload_per_series",
+    "latest_valid_fetch",
     "parse_observations",
     "payload_quarantine",
     "valid_fetches",

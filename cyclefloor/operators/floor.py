@@ -16,9 +16,9 @@ levels; its bound then uses the borrowed peaks unshifted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclefloor.functions.arith import gap_ratio
@@ -34,12 +34,16 @@ def floor_from_peaks(
     value: str,
     peak: str,
     out: str,
-    hard_bound: bool = True,
+    hard_bound: bool | Column = True,
 ) -> DataFrame:
-    """Add ``out`` (and ``<out>_raw``): the floor anchored on ``peak`` rows at their level."""
+    """Add ``out`` (and ``<out>_raw``): the floor anchored on ``peak`` rows at their level.
+
+    ``hard_bound`` says whether the floor is capped at the level, for all rows or as a condition.
+    """
     filled = fill_floor(df, keys, peak, value, prefix="_fill")
     raw = F.col("_fill_extended")
-    floor = clamp("_fill_extended", value) if hard_bound else raw
+    bounded = hard_bound if isinstance(hard_bound, Column) else F.lit(hard_bound)
+    floor = F.when(bounded, clamp("_fill_extended", value)).otherwise(raw)
     return filled.select(*df.columns, raw.alias(f"{out}_raw"), floor.alias(out))
 
 
@@ -93,7 +97,7 @@ def borrowed_floor(
     time: str = "quarter_start",
     measure: str = "measure",
     reference: str = "urate",
-    hard_bound: bool = True,
+    hard_bound: bool | Collection[str] = True,
     shift: int = -1,
 ) -> DataFrame:
     """Floors of a long table of several measures, each dated on its own.
@@ -101,15 +105,15 @@ def borrowed_floor(
     ``flagged`` has ``keys`` (e.g. area), ``measure``, ``pos``, ``time``, the level and its own
     ``peak``/``trough``. A measure without any turning point takes the ``reference`` measure's
     peaks at the same ``time`` (``borrowed``); its bound uses those peaks unshifted. Others keep
-    their own peaks, and their bound shifts them by ``shift`` rows.
+    their own peaks, and their bound shifts them by ``shift`` rows. ``hard_bound`` may name the
+    measures whose floors are capped at their level.
     """
-    ref = flagged.filter(F.col(measure) == reference).select(
-        *keys, time, F.col("peak").alias("_ref_peak")
-    )
+    if not isinstance(hard_bound, bool):
+        hard_bound = F.col(measure).isin(list(hard_bound))
+    ref_peak = F.max(F.when(F.col(measure) == reference, F.col("peak"))).over(Window.partitionBy(*keys, time))
     w = Window.partitionBy(*series_key)
     has_point = F.max(F.col("peak") + F.col("trough")).over(w) > 0
-    joined = flagged.join(ref, [*keys, time], "left").withColumn("has_point", has_point)
-    own = joined.withColumn("borrowed", ~F.col("has_point"))
+    own = flagged.withColumn("_ref_peak", ref_peak).withColumn("borrowed", ~has_point)
     own = shift_peaks(own, shift, series_key, "peak", "_own_lb")
     eff = own.withColumn(
         "eff_peak",
@@ -117,7 +121,7 @@ def borrowed_floor(
     ).withColumn(
         "eff_peak_lb",
         F.when(F.col("borrowed"), F.col("eff_peak")).otherwise(F.col("_own_lb")).cast("int"),
-    ).drop("_ref_peak", "_own_lb", "has_point")
+    ).drop("_ref_peak", "_own_lb")
     out = floor_from_peaks(eff, series_key, value, "eff_peak", "floor", hard_bound)
     return floor_from_peaks(out, series_key, value, "eff_peak_lb", "floor_lb", hard_bound)
 

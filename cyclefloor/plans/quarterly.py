@@ -7,7 +7,7 @@ once, ordered by quarter with letter case ignored, numbered ``pos = 0 .. N-1``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -283,12 +283,12 @@ def measures_series(spark: SparkSession, root: str, trim: bool = False,
 
 
 def _measure_floors(spark: SparkSession, root: str, trim: bool, borrow: bool,
-                    measures: Sequence[str] = MEASURES) -> DataFrame:
+                    measures: Sequence[str] = MEASURES, hard_bound: bool | Collection[str] = True) -> DataFrame:
     s = measures_series(spark, root, trim=trim, measures=measures)
     keys = ["area", "measure"]
     flagged = scan_flags(s, "level", keys)
     if borrow:
-        return borrowed_floor(flagged, "level", ["area"], keys)
+        return borrowed_floor(flagged, "level", ["area"], keys, hard_bound=hard_bound)
     return floor_from_peaks(flagged, keys, "level", "peak", "floor")
 
 
@@ -317,8 +317,11 @@ def borrow_peaks(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def multi_measure_gap_frame(spark: SparkSession, root: str) -> DataFrame:
-    f = _measure_floors(spark, root, trim=True, borrow=True)
+def multi_measure_gap_frame(
+    spark: SparkSession, root: str, hard_bound: bool | Collection[str] = True
+) -> DataFrame:
+    """Levels, floors and gaps of every measure; ``hard_bound`` may name the measures to cap."""
+    f = _measure_floors(spark, root, trim=True, borrow=True, hard_bound=hard_bound)
     f = gap_columns(f, "level", "floor", "gap", "_ratio")
     return f.select(
         "area", "quarter", "measure", "level", F.col("eff_peak").alias("peak"), "trough",

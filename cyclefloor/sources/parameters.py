@@ -7,7 +7,7 @@ rows; the check is an expression, so it runs on the executors and nothing is col
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclefloor.functions.periods import quarter_start_from_label
@@ -24,6 +24,16 @@ def start_quarter(tlb: Column | str) -> Column:
     )
 
 
+def read_parameter_csv(spark: SparkSession, path: str, key: str = "area") -> DataFrame:
+    """The parameter table from a CSV with a header, as kept by hand.
+
+    Columns are found by name, in any order and among others; ``key`` names the one with the area. An
+    empty field is null, and text in place of a multiplier fails the job.
+    """
+    rows = spark.read.option("header", True).csv(path)
+    return rows.select(F.col(key).alias("area"), F.col("x_multiplier_choice").cast("double"), "tlb")
+
+
 def read_parameters(params: DataFrame) -> DataFrame:
     """Typed parameters: ``area, multiplier, start_quarter, n_rows`` (rows sharing the area)."""
     return params.select(

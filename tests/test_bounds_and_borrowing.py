@@ -82,6 +82,10 @@ def test_measure_without_turning_points_borrows_peaks_by_date(spark):
     assert_close([r.floor for r in other], capped_floor(force, [0, 3]))
     assert_close([r.floor_lb for r in other], capped_floor(force, [0, 3]))
 
+    free = borrowed_floor(flagged, "level", ["area"], ["area", "measure"], hard_bound={"urate"}).orderBy("pos").collect()
+    assert_close([r.floor for r in free if r.measure == "urate"], capped_floor(rate, [1, 4]))
+    assert_close([r.floor for r in free if r.measure == "force"], [3.0 + p * (3.2 - 3.0) / 3 for p in range(6)])
+
 
 def test_report_of_several_measures(spark, small):
     series = defaultdict(list)

@@ -64,6 +64,16 @@ def test_marked_dates_are_the_extremes_of_each_series(spark, small, estimates):
     assert marked == want
 
 
+def test_floors_side_by_side_agree_with_the_rate_alone(spark, small, estimates):
+    wide = {(r.area, r.quarter): r for r in quarterly.multi_measure_floor(spark, small).collect()}
+    source = read_table(spark, small, "quarterly_measures").select("area", "quarter").distinct().collect()
+    assert set(wide) == {(r.area, r.quarter.upper()) for r in source}
+    for area, rows in estimates.items():
+        found = [wide[area, r.quarter] for r in rows]
+        assert [f.urate_peak for f in found] == [r.urate_peak for r in rows]
+        assert_close([f.urate_ceiling for f in found], [r.urate_ceiling for r in rows])
+
+
 def test_measure_without_turning_points_borrows_peaks_by_date(spark):
     rate = [6.0, 4.0, 7.0, 8.0, 5.0, 9.0, 9.0]
     force = [3.0, 3.1, 3.3, 3.2, 3.6, 3.5]  # begins one quarter later

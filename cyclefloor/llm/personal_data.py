@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -24,7 +25,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # space or a mark.
 SEPARATOR = re.compile(r"[:=#]")
 LABEL = re.compile(r"(?:[^\W\d_]{1,30}[ _-]){0,2}[^\W\d_]{1,30} ?\Z")
-VALUE = re.compile(r" ?[\"']?([^\s\"',;<>()]{1,64})")
+VALUE = re.compile(r" ?[\"']?([^\s\"',;<>()]+)")
 LABEL_REACH = 94
 
 ROUNDS = 3
@@ -32,7 +33,7 @@ LEAST_SUPPORT = 3
 LEAST_CONFIDENCE = 0.6
 
 SPAN = "struct<kind:int,start:int,end:int>"
-SCAN = f"row long, doc_id long, text_hash long, base array<{SPAN}>, slots array<struct<pattern:string,value:string,start:int,end:int,seed:boolean>>"
+SCAN = f"row long, doc_id long, text_hash long, base array<{SPAN}>, slots array<struct<pattern:string,value:binary,like:boolean,start:int,end:int,seed:boolean>>"
 
 
 def passes_luhn(digits: str) -> bool:
@@ -62,10 +63,21 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def labelled_values(text: str, base: list[tuple[int, int, int]]) -> list[tuple[str, str, int, int, bool]]:
-    """(pattern, value, start, end, seed) of values behind a label; seeds are known personal data.
+def identifier_like(value: str) -> bool:
+    """Whether a value can be an identifier: five or more characters with a digit among them."""
+    return len(value) >= 5 and re.search("[0-9]", value) is not None
+
+
+def value_key(value: str) -> bytes:
+    """A short key for a value of any length, taken from all of it."""
+    return hashlib.blake2b(value.encode("utf-8", "replace"), digest_size=16).digest()
+
 
-    The pattern is the label's words in lower case and the separator.
+def labelled_values(text: str, base: list[tuple[int, int, int]]) -> list[tuple[str, bytes, bool, int, int, bool]]:
+    """(pattern, value, like, start, end, seed) of values behind a label; seeds are known personal data.
+
+    The pattern is the label's words in lower case and the separator. ``value`` is the value's key, and
+    ``like`` tells whether it can be an identifier.
     """
     found = []
     starts = {start: end for _, start, end in base}
@@ -76,7 +88,8 @@ def labelled_values(text: str, base: list[tuple[int, int, int]]) -> list[tuple[s
             start = value.start(1)
             end = starts.get(start, value.end(1))
             pattern = " ".join(re.split("[ _-]", label[0].lower().strip())) + m[0]
-            found.append((pattern, text[start:end].rstrip("."), start, start + len(text[start:end].rstrip(".")), start in starts))
+            whole = text[start:end].rstrip(".")
+            found.append((pattern, value_key(whole), identifier_like(whole), start, start + len(whole), start in starts))
     return found
 
 
@@ -93,7 +106,8 @@ def scan(docs: DataFrame) -> DataFrame:
                         pa.struct(
                             [
                                 ("pattern", pa.string()),
-                                ("value", pa.string()),
+                                ("value", pa.binary()),
+                                ("like", pa.bool_()),
                                 ("start", pa.int32()),
                                 ("end", pa.int32()),
                                 ("seed", pa.bool_()),
@@ -111,7 +125,7 @@ def scan(docs: DataFrame) -> DataFrame:
                     spans = fixed_spans(text)
                     base.append([dict(zip(("kind", "start", "end"), s)) for s in spans])
                     slots.append(
-                        [dict(zip(("pattern", "value", "start", "end", "seed"), s)) for s in labelled_values(text, spans)]
+                        [dict(zip(("pattern", "value", "like", "start", "end", "seed"), s)) for s in labelled_values(text, spans)]
                     )
                 columns = [pa.array(c, f.type) for c, f in zip((base, slots), schema)]
                 yield pa.record_batch(
@@ -138,7 +152,8 @@ def trusted_patterns(slots: DataFrame) -> DataFrame:
     third of all values is no task of its own.
     """
     edges = saved(
-        slots.groupBy("pattern", "value").agg(F.max(F.col("seed").cast("double")).alias("trust")), "pattern-values"
+        slots.groupBy("pattern", "value", "like").agg(F.max(F.col("seed").cast("double")).alias("trust")),
+        "pattern-values",
     )
     trusted = None
     for _ in range(ROUNDS):
@@ -153,24 +168,19 @@ def trusted_patterns(slots: DataFrame) -> DataFrame:
             break
         best = (
             edges.join(trusted, "pattern")
-            .filter(identifier_like("value"))
+            .filter("like")
             .groupBy("value")
             .agg(F.max("confidence").alias("best"))
         )
         edges = saved(
             edges.join(best, "value", "left").select(
-                "pattern", "value", F.greatest("trust", F.coalesce("best", F.lit(0.0))).alias("trust")
+                "pattern", "value", "like", F.greatest("trust", F.coalesce("best", F.lit(0.0))).alias("trust")
             ),
             "pattern-values",
         )
     return trusted.select("pattern")
 
 
-def identifier_like(value: str) -> Column:
-    """Whether a value can be an identifier: five or more characters with a digit among them."""
-    return (F.length(value) >= 5) & F.regexp_like(value, F.lit("[0-9]"))
-
-
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Personal data in every document.
 
@@ -183,7 +193,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     slots = scanned.select("row", "base", F.explode("slots").alias("slot")).select("row", "base", "slot.*")
     free = ~F.exists("base", lambda b: (b["start"] < F.col("end")) & (F.col("start") < b["end"]))
     added = (
-        slots.filter(identifier_like("value") & free)
+        slots.filter(F.col("like") & free)
         .join(trusted_patterns(slots), "pattern")
         .groupBy("row")
         .agg(F.collect_set(F.struct(F.lit(4).alias("kind"), "start", "end")).alias("added"))

@@ -28,9 +28,10 @@ LABEL = re.compile(r"(?:[^\W\d_]{1,30}[ _-]){0,2}[^\W\d_]{1,30} ?\Z")
 VALUE = re.compile(r" ?[\"']?([^\s\"',;<>()]+)")
 LABEL_REACH = 94
 
-ROUNDS = 3
+# Trust and confidence are whole thousandths, so the scoring reaches a state that stays the same.
+FULL_TRUST = 1000
 LEAST_SUPPORT = 3
-LEAST_CONFIDENCE = 0.6
+LEAST_CONFIDENCE = 600
 
 SPAN = "struct<kind:int,start:int,end:int>"
 SCAN = f"row long, doc_id long, text_hash long, base array<{SPAN}>, slots array<struct<pattern:string,value:binary,like:boolean,start:int,end:int,seed:boolean>>"
@@ -147,25 +148,28 @@ def trusted_patterns(slots: DataFrame) -> DataFrame:
 
     Patterns and the distinct values they hold form a graph. A pattern's confidence is the mean
     confidence of its values, and a value with a digit takes that of its best trusted pattern, so
-    identifiers found in one round support further patterns in the next. A pattern needs three
-    values that are trusted. Counts are combined before the shuffle, so a pattern that holds a
+    identifiers found in one round support further patterns in the next. Confidence only grows, and
+    the rounds end when none has grown. A pattern needs three values that are trusted. Counts are combined before the shuffle, so a pattern that holds a
     third of all values is no task of its own.
     """
     edges = saved(
-        slots.groupBy("pattern", "value", "like").agg(F.max(F.col("seed").cast("double")).alias("trust")),
+        slots.groupBy("pattern", "value", "like").agg((F.max(F.col("seed").cast("long")) * FULL_TRUST).alias("trust")),
         "pattern-values",
     )
-    trusted = None
-    for _ in range(ROUNDS):
+    reached = 0
+    while True:
         scores = edges.groupBy("pattern").agg(
-            F.avg("trust").alias("confidence"), F.count_if(F.col("trust") >= LEAST_CONFIDENCE).alias("support")
+            F.expr("sum(trust) div count(*)").alias("confidence"),
+            F.count_if(F.col("trust") >= LEAST_CONFIDENCE).alias("support"),
         )
         trusted = saved(
             scores.filter((F.col("confidence") >= LEAST_CONFIDENCE) & (F.col("support") >= LEAST_SUPPORT)),
             "trusted-patterns",
         )
-        if trusted.isEmpty():
+        total = trusted.agg(F.sum("confidence")).first()[0] or 0
+        if total == reached:
             break
+        reached = total
         best = (
             edges.join(trusted, "pattern")
             .filter("like")
@@ -174,7 +178,7 @@ def trusted_patterns(slots: DataFrame) -> DataFrame:
         )
         edges = saved(
             edges.join(best, "value", "left").select(
-                "pattern", "value", "like", F.greatest("trust", F.coalesce("best", F.lit(0.0))).alias("trust")
+                "pattern", "value", "like", F.greatest("trust", F.coalesce("best", F.lit(0))).alias("trust")
             ),
             "pattern-values",
         )

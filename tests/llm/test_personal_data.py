@@ -13,3 +13,14 @@ def test_long_identifiers_are_masked_to_their_end(spark):
     long_value = "a1b2c3d4" * 16
     out = masked(spark, [*known, f"Contact: {long_value} today", f"Contact: {long_value[:-1]}x today"])
     assert out[8] == out[9] == "Contact: [identifier] today"
+
+
+def test_patterns_are_learned_over_many_rounds(spark):
+    labels = ["alpha", "beta", "gamma", "delta", "epsilon", "zeta", "eta"]
+    texts = []
+    for i, label in enumerate(labels):
+        values = [f"{label}{j}@mail.example.com" for j in range(5 if i else 10)]
+        values += [f"{name}-{j}77" for name in labels[max(0, i - 1) : i + 1] for j in range(3)]
+        texts += [f"{label}: {v}" for v in values]
+    out = masked(spark, texts)
+    assert {t.split(": ")[1] for t in out.values()} == {"[email]", "[identifier]"}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,6 +30,14 @@ LABEL = re.compile(r"(?:[^\W\d_]{1,30}[ _-]){0,2}[^\W\d_]{1,30} ?\Z")
 VALUE = re.compile(r" ?[\"']?([^\s\"',;<>()]+)")
 LABEL_REACH = 94
 
+# A run of characters that may hold a value in prose; the group is its first digit, if it has one.
+RUN = re.compile(r"(?=[^\s\"',;<>()0-9]*+([0-9])?)[^\s\"',;<>()]++")
+DIGIT = re.compile("[0-9]")
+MARKS = string.punctuation + "\u00a1\u00bf\u00ab\u00bb\u2026\u2013\u2014\u2018\u2019\u201c\u201d\u3002\u3001"
+CONTEXT_WORDS = 3
+GAP = "_"
+PATTERNS_AT_ONCE = 500_000
+
 # Trust and confidence are whole thousandths, so the scoring reaches a state that stays the same.
 FULL_TRUST = 1000
 LEAST_SUPPORT = 3
@@ -35,6 +45,7 @@ LEAST_CONFIDENCE = 600
 
 SPAN = "struct<kind:int,start:int,end:int>"
 SCAN = f"row long, doc_id long, text_hash long, base array<{SPAN}>, slots array<struct<pattern:string,value:binary,like:boolean,start:int,end:int,seed:boolean>>"
+FILLERS = "pattern string, value binary"
 
 
 def passes_luhn(digits: str) -> bool:
@@ -94,6 +105,66 @@ def labelled_values(text: str, base: list[tuple[int, int, int]]) -> list[tuple[s
     return found
 
 
+def words(text: str) -> list[str]:
+    """Lower-case words between white space, without the marks around them."""
+    return [w for t in text.lower().split() if (w := t.strip(MARKS))]
+
+
+def words_beside(text: str, at: int, step: int) -> list[str]:
+    """Up to three words that end before ``at`` (step -1) or begin behind it (step 1), the nearest first.
+
+    They end at a word with a digit, which is a value itself.
+    """
+    reach = 64
+    while True:
+        low, high = (max(0, at - reach), at) if step < 0 else (at, at + reach)
+        found = words(text[low:high])[::step]
+        if len(found) > CONTEXT_WORDS or (low == 0 if step < 0 else high >= len(text)):
+            break
+        reach *= 2
+    near = []
+    for w in found[:CONTEXT_WORDS]:
+        if DIGIT.search(w):
+            break
+        near.append(w)
+    return near
+
+
+def surroundings(before: list[str], after: list[str]) -> list[str]:
+    """The patterns of a place: one to three words before it, and one to three behind it.
+
+    Both lists have the nearest word first.
+    """
+    return [" ".join([*before[:n][::-1], GAP]) for n in range(1, len(before) + 1)] + [
+        " ".join([GAP, *after[:n]]) for n in range(1, len(after) + 1)
+    ]
+
+
+def values_in_prose(
+    text: str, base: list[tuple[int, int, int]], labelled: list[tuple[str, bytes, bool, int, int, bool]]
+) -> list[tuple[str, bytes, bool, int, int, bool]]:
+    """Like ``labelled_values``, for the words around known personal data and every other value with a digit."""
+    places = {(start, end): True for _, start, end in base}
+    places |= {(start, end): seed for _, _, _, start, end, seed in labelled if seed or DIGIT.search(text, start, end)}
+    if DIGIT.search(text):
+        taken = sorted(places)
+        i = reached = 0
+        for m in RUN.finditer(text):
+            if m[1]:
+                while i < len(taken) and taken[i][0] < m.end():
+                    reached = max(reached, taken[i][1])
+                    i += 1
+                if reached <= m.start():
+                    places[m.start(), m.start() + len(m[0].rstrip(".!?:"))] = False
+    found = []
+    for (start, end), seed in places.items():
+        glued = start > 0 and text[start - 1] in ":=#"
+        patterns = surroundings([] if glued else words_beside(text, start, -1), words_beside(text, end, 1))
+        key, like = value_key(text[start:end]), identifier_like(text[start:end])
+        found += [(pattern, key, like, start, end, seed) for pattern in patterns]
+    return found
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """The fixed spans and labelled values of each text, saved; one row, with a number of its own, for each."""
 
@@ -125,9 +196,9 @@ def scan(docs: DataFrame) -> DataFrame:
                     text = t.decode("utf-8", "replace")
                     spans = fixed_spans(text)
                     base.append([dict(zip(("kind", "start", "end"), s)) for s in spans])
-                    slots.append(
-                        [dict(zip(("pattern", "value", "like", "start", "end", "seed"), s)) for s in labelled_values(text, spans)]
-                    )
+                    values = labelled_values(text, spans)
+                    values += values_in_prose(text, spans, values)
+                    slots.append([dict(zip(("pattern", "value", "like", "start", "end", "seed"), s)) for s in values])
                 columns = [pa.array(c, f.type) for c, f in zip((base, slots), schema)]
                 yield pa.record_batch(
                     [*(part.column(c) for c in ("row", "doc_id", "text_hash")), *columns],
@@ -143,9 +214,77 @@ def scan(docs: DataFrame) -> DataFrame:
     return saved(rows.mapInArrow(read, SCAN), "personal-data")
 
 
-def trusted_patterns(slots: DataFrame) -> DataFrame:
+def ordinary_words(docs: DataFrame, most: dict[str, int]) -> DataFrame:
+    """Ordinary words (pattern, value) that stand where the given patterns of surrounding words have a value.
+
+    ``most`` has the number of different ones with which a pattern can still be trusted. Once a task
+    has seen more for a pattern, it returns these and looks for no others, as the pattern is out.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = defaultdict(set)
+        nearest = {p: p.split(" ")[-2] if p.endswith(GAP) else p.split(" ")[1] for p in most}
+        ahead = Counter(w for p, w in nearest.items() if p.endswith(GAP))
+        behind = Counter(w for p, w in nearest.items() if not p.endswith(GAP))
+
+        def add(patterns: list[str], word: str, sought: Counter) -> None:
+            if DIGIT.search(word) or ("@" in word and any(m[1] for m in EMAIL.finditer(word))):
+                return
+            for p in patterns:
+                if p in most and len(seen[p]) <= most[p]:
+                    seen[p].add(word)
+                    if len(seen[p]) > most[p]:
+                        sought[nearest[p]] -= 1
+                        if not sought[nearest[p]]:
+                            del sought[nearest[p]]
+
+        for batch in batches:
+            for _, raw in slices(batch, "text"):
+                for t in raw:
+                    w = words(t.decode("utf-8", "replace"))
+                    for i, (a, b) in enumerate(zip(w, w[1:])):
+                        if a in ahead:
+                            add(surroundings(w[max(0, i + 1 - CONTEXT_WORDS) : i + 1][::-1], []), b, ahead)
+                        if b in behind:
+                            add(surroundings([], w[i + 1 : i + 1 + CONTEXT_WORDS]), a, behind)
+        for p, found in seen.items():
+            yield pa.record_batch(
+                [pa.array([p] * len(found), pa.string()), pa.array(map(value_key, found), pa.binary())],
+                names=["pattern", "value"],
+            )
+
+    return docs.select("text").mapInArrow(read, FILLERS)
+
+
+def with_ordinary_words(docs: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges of all patterns that may be trusted, and those to ordinary words in the same places.
+
+    Behind labels all values are known. Around words only those with a digit are, so the texts are read
+    again for the others, but only for patterns with enough values to be trusted at all.
+    """
+    support = F.count_if((F.col("trust") > 0) | F.col("like"))
+    open_patterns = saved(
+        edges.groupBy("pattern").agg(support.alias("support"), F.count("*").alias("n")).filter(
+            (F.col("support") >= LEAST_SUPPORT) & (FULL_TRUST * F.col("support") >= LEAST_CONFIDENCE * F.col("n"))
+        ),
+        "open-patterns",
+    )
+    kept = edges.join(open_patterns.select("pattern"), "pattern", "left_semi")
+    around = open_patterns.filter(F.col("pattern").startswith(f"{GAP} ") | F.col("pattern").endswith(f" {GAP}"))
+    parts = -(-around.count() // PATTERNS_AT_ONCE)
+    for part in range(parts):
+        rows = around.filter(F.pmod(F.xxhash64("pattern"), F.lit(parts)) == part).collect()
+        most = {r.pattern: r.support * FULL_TRUST // LEAST_CONFIDENCE - r.n for r in rows}
+        ordinary = ordinary_words(docs, most).distinct()
+        kept = kept.unionByName(ordinary.select("*", F.lit(False).alias("like"), F.lit(0).cast("long").alias("trust")))
+    return saved(kept, "pattern-values")
+
+
+def trusted_patterns(docs: DataFrame, slots: DataFrame) -> DataFrame:
     """Patterns (pattern) whose values are mostly personal data, learned from the seeds.
 
+    A pattern is a label with its mark, or one to three words before or behind a value.
+
     Patterns and the distinct values they hold form a graph. A pattern's confidence is the mean
     confidence of its values, and a value with a digit takes that of its best trusted pattern, so
     identifiers found in one round support further patterns in the next. Confidence only grows, and
@@ -156,6 +295,7 @@ def trusted_patterns(slots: DataFrame) -> DataFrame:
         slots.groupBy("pattern", "value", "like").agg((F.max(F.col("seed").cast("long")) * FULL_TRUST).alias("trust")),
         "pattern-values",
     )
+    edges = with_ordinary_words(docs, edges)
     reached = 0
     while True:
         scores = edges.groupBy("pattern").agg(
@@ -189,7 +329,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Personal data in every document.
 
     Returns doc_id, text_hash (xxhash64 of the text), base (fixed forms) and spans (those and
-    identifiers behind trusted labels that no fixed form touches): arrays of (kind, start, end) ordered
+    identifiers in trusted patterns that no fixed form touches): arrays of (kind, start, end) ordered
     by kind and start, in code points, end exclusive; kind is an index into ``KINDS``. One row for
     each input row. Null and empty texts have no spans.
     """
@@ -198,7 +338,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     free = ~F.exists("base", lambda b: (b["start"] < F.col("end")) & (F.col("start") < b["end"]))
     added = (
         slots.filter(F.col("like") & free)
-        .join(trusted_patterns(slots), "pattern")
+        .join(trusted_patterns(docs, slots), "pattern")
         .groupBy("row")
         .agg(F.collect_set(F.struct(F.lit(4).alias("kind"), "start", "end")).alias("added"))
     )

@@ -24,3 +24,22 @@ def test_patterns_are_learned_over_many_rounds(spark):
         texts += [f"{label}: {v}" for v in values]
     out = masked(spark, texts)
     assert {t.split(": ")[1] for t in out.values()} == {"[email]", "[identifier]"}
+
+
+def test_identifiers_in_prose_are_found_by_the_words_around_them(spark):
+    texts = [f"Hello, my member number is person{i}@mail.example.com thanks." for i in range(8)]
+    texts += [f"the offer {w} is {w} and the rest is {w}" for w in ("good", "late", "old", "new", "fine", "small")]
+    texts += ["Well, my member number is QX-7781.", "AB-99120 thanks. The rest is R2D2-5 and", "my member number is unknown"]
+    out = masked(spark, texts)
+    assert out[14] == "Well, my member number is [identifier]."
+    assert out[15] == "[identifier] thanks. The rest is R2D2-5 and"
+    assert [out[i] for i in (8, 9, 10, 11, 12, 13, 16)] == [texts[i] for i in (8, 9, 10, 11, 12, 13, 16)]
+
+
+def test_values_and_words_around_them():
+    text = "Call (ana) now: 12345, or id=QX-7781! soon"
+    labelled = personal_data.labelled_values(text, [])
+    found = personal_data.values_in_prose(text, [], labelled)
+    assert {(p, text[a:b]) for p, _, _, a, b, _ in found if a == 16} == {
+        (p, "12345") for p in ("now _", "ana now _", "call ana now _", "_ or")
+    }

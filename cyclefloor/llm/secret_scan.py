@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +17,22 @@ ASSIGNMENT = (
 ASSIGNED_LEAST = 6
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_RUN = r"(?<![0-9a-f])[0-9a-f]{24,}"
-# What may be random: 20 or more characters of the base-64 alphabets, with a digit among them.
-OPAQUE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+"
+# What may be random: 20 or more characters of the base-64 alphabets.
+OPAQUE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
+
+# Alphabets of encodings in their order, the smallest first, with the values they can write. Those in
+# lower case only stand for upper case too. Letters alone are what the larger ones write without a digit.
+LOWER, UPPER = string.ascii_lowercase, string.ascii_uppercase
+ALPHABETS = [
+    (r"^(?:[0-9a-f]+|[0-9A-F]+)$", string.digits + "abcdef"),
+    (r"^(?:[a-z]+|[A-Z]+)$", LOWER),
+    (r"^(?:[a-z2-7]+|[A-Z2-7]+)$", LOWER + "234567"),
+    (r"^(?:[0-9a-z]+|[0-9A-Z]+)$", string.digits + LOWER),
+    (r"^[A-Za-z]+$", UPPER + LOWER),
+    (r"^[0-9A-Za-z]+$", string.digits + UPPER + LOWER),
+    (r"", UPPER + LOWER + string.digits + "+/"),
+]
+VOWEL_CHANGE = r"(?i)[aeiouy](?=[^aeiouy])|[^aeiouy](?=[aeiouy])"
 
 KINDS = ["assign", "access", "hex", "random"]
 FALSE_DISMISSALS = 0.01
@@ -52,17 +68,11 @@ def known_spans(text: Column) -> Column:
     return F.array_sort(F.concat(assigned, match_spans(text, ACCESS_KEY, 1), match_spans(text, HEX_RUN, 2)))
 
 
-def symbol(code: Column, is_hex: Column) -> Column:
-    """Place of an ASCII character in its encoding's alphabet: 16 hexadecimal digits, or the 64 of base 64."""
-    return (
-        F.when(is_hex & (code >= 97), code - 87)
-        .when(is_hex & (code >= 65), code - 55)
-        .when(is_hex, code - 48)
-        .when(code >= 97, code - 71)
-        .when((code >= 65) & (code <= 90), code - 65)
-        .when((code >= 48) & (code <= 57), code + 4)
-        .when((code == 43) | (code == 45), F.lit(62))
-        .otherwise(F.lit(63))
+def by_alphabet(result) -> Column:
+    """``result`` of the smallest alphabet that can write the value."""
+    *smaller, (_, largest) = ALPHABETS
+    return F.coalesce(
+        *(F.when(F.regexp_like("value", F.lit(form)), F.lit(result(a))) for form, a in smaller), F.lit(result(largest))
     )
 
 
@@ -76,12 +86,14 @@ def upper_tail(z: Column) -> Column:
 def randomness(candidates: DataFrame) -> DataFrame:
     """Add p, the chance of a value at least as odd if its characters were drawn at random.
 
-    The encoding is taken from the characters: hexadecimal, else base 64. Three tests are made on the
-    characters' places in its alphabet: chi-squared for equal use, the number of runs above and below
-    the middle, and the correlation of neighbours. The smallest of their chances counts, times three.
+    The encoding is the one with the smallest alphabet that has all the characters: random characters
+    of a larger one that happen to lie in a smaller one are random there too. Three tests are made on
+    the characters' places in its alphabet: chi-squared for equal use, the number of runs above and
+    below the middle, and the correlation of neighbours. A fourth counts the changes between vowels and
+    other characters, of which words have more. The smallest of their chances counts, times four.
     """
-    is_hex = F.regexp_like("value", F.lit(r"^(?:[0-9a-f]+|[0-9A-F]+)$"))
-    codes = F.transform(F.split("value", ""), lambda c: symbol(F.ascii(c), F.col("is_hex")))
+    one_case = F.when(F.col("k") <= 36, F.lower("value")).otherwise(F.translate("value", "-_", "+/"))
+    codes = F.transform(F.split(one_case, ""), lambda c: F.instr(F.col("alphabet"), c) - 1)
     uses = F.aggregate(
         F.array_distinct("x"),
         F.lit(0.0),
@@ -96,24 +108,32 @@ def randomness(candidates: DataFrame) -> DataFrame:
     total = lambda column, term: F.aggregate(column, F.lit(0.0), lambda s, v: s + term(v))
     n, k = F.col("n"), F.col("k")
     spread = (k * k - 1) / 12
+    vowel = F.col("vowels") / k
+    mixed = vowel * (1 - vowel)
+    vowel_spread = (n - 1) * 2 * mixed * (1 - 2 * mixed) + 2 * (n - 2) * mixed * (1 - 4 * mixed)
     return (
-        candidates.withColumn("is_hex", is_hex)
+        candidates.withColumn("alphabet", by_alphabet(str))
+        .withColumn("k", F.length("alphabet").cast("double"))
+        .withColumn("vowels", by_alphabet(lambda a: sum(c in "aeiouy" for c in a.lower())))
         .withColumn("x", codes)
-        .withColumn("k", F.when(F.col("is_hex"), 16.0).otherwise(64.0))
         .withColumn("n", F.size("x").cast("double"))
         .withColumn("chi", (k * uses / n - n - (k - 1)) / F.sqrt(2 * (k - 1) * (1 - 1 / n)))
         .withColumn("next", neighbours)
         .withColumn("changes", total("next", lambda v: F.when(v["a"] * v["b"] < 0, 1.0).otherwise(0.0)))
         .withColumn("runs", (F.col("changes") - (n - 1) / 2) / F.sqrt((n - 1) / 4))
         .withColumn("serial", total("next", lambda v: v["a"] * v["b"]) / (spread * F.sqrt(n - 1)))
+        .withColumn(
+            "words",
+            (F.regexp_count("value", F.lit(VOWEL_CHANGE)) - 2 * mixed * (n - 1)) / F.sqrt(vowel_spread),
+        )
         .withColumn(
             "p",
             F.least(
                 F.lit(1.0),
-                3 * F.least(upper_tail(F.col("chi")), *(2 * upper_tail(F.abs(c)) for c in ("runs", "serial"))),
+                4 * F.least(*(upper_tail(F.col(c)) for c in ("chi", "words")), *(2 * upper_tail(F.abs(c)) for c in ("runs", "serial"))),
             ),
         )
-        .drop("is_hex", "x", "k", "n", "next", "changes", "chi", "runs", "serial")
+        .drop("alphabet", "vowels", "x", "k", "n", "next", "changes", "chi", "runs", "serial", "words")
     )
 
 

@@ -16,8 +16,14 @@ from cyclefloor.llm.queries import tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: those without a text or without a letter."""
+    """Drop documents in no language: those without a text or without a letter.
+
+    No document is dropped for the language it is taken for. Without any labelled document the model
+    knows no language, and the letters are looked for directly.
+    """
     model = language.fit(docs.filter(~language.held_out()))
+    if not model.languages:
+        return docs.filter(F.regexp_like("text", F.lit(r"\p{L}")))
     return docs.filter(language.detect(spark, model)["lang"] != language.UNDETERMINED)
 
 

@@ -32,3 +32,9 @@ def test_each_stage_takes_effect(spark, scratch):
 
     pieces = corpus_pipeline.run(spark, scratch)
     assert {r.doc_id for r in pieces.collect()} == set(masked)
+
+
+def test_texts_stay_when_no_language_is_labelled(spark, scratch):
+    rows = [(1, "a river", None), (2, "日本", None), (3, "123 !!", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, scratch).collect()} == {1, 2}

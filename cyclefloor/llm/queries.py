@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclefloor.llm import decontamination, language, packing, personal_data, repeated_text, secret_scan, simhash
-from cyclefloor.llm import token_counts, topk
+from cyclefloor.llm import decontamination, divergence, language, packing, personal_data, repeated_text, secret_scan
+from cyclefloor.llm import simhash, token_counts, topk, vantage_trees
 from cyclefloor.llm.common import documents
 
 
@@ -100,3 +100,14 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(secret_scan.span_list(F.col("base")), 256).alias("base_sha256"),
         secret_scan.span_list(F.col("spans")).alias("spans"),
     )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty vectors close to every twentieth vector, found through trees that may miss a few."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    return vantage_trees.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and by which words."""
+    return divergence.source_divergence(documents(spark, folder))

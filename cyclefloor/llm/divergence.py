@@ -7,59 +7,106 @@ language, and with the language as a whole.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclefloor.llm.common import saved
+from cyclefloor.llm.common import saved, slices
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# What each byte of a text becomes: A-Z lower case, and a space for all else in ASCII that is no letter.
+TO_TERMS = bytes(ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(128)) + bytes(range(128, 256))
 LEAST_DOCUMENTS = 10
 MOST_TERMS = 2**31 - 1  # the largest vocabulary that can be asked for, so that no term is left out
 PART_TERMS = 2_000_000
+SIZED = 64
 SHARE = 1_000_000_000
 SOURCES_AT_ONCE = 256
 TERMS_AT_ONCE = 8192
 PAIR = [("lang", pa.string()), ("a", pa.string()), ("b", pa.string()), ("value", pa.int64())]
 
 
-def tagged_terms(docs: DataFrame) -> DataFrame:
-    """lang, source and the terms of each text, each term behind its language and a colon.
+def split_terms(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """lang, source and the terms of each text that has any, each term behind its language and a colon.
 
-    No term holds a colon, so the language can be any text. Null counts as empty in all columns.
+    No term holds a colon, so the language can be any text.
+    """
+    for part, raw in slices(batch, "text"):
+        spaced = pa.array([t.translate(TO_TERMS).strip() for t in raw], pa.string())
+        some = pc.greater(pc.binary_length(spaced), 0)
+        terms = pc.ascii_split_whitespace(spaced.filter(some))
+        lang, source = (part.column(c).filter(some) for c in ("lang", "source"))
+        tagged = pc.binary_join_element_wise(lang.take(pc.list_parent_indices(terms)), terms.flatten(), ":")
+        lists = pa.ListArray.from_arrays(terms.offsets, tagged)
+        yield pa.record_batch([lang, source, lists], names=["lang", "source", "terms"])
+
+
+def each_term_once(part: pa.RecordBatch) -> pa.RecordBatch:
+    """The terms of each row without repeats."""
+    lists = part.column("terms")
+    known = lists.flatten().dictionary_encode()
+    size = len(known.dictionary)
+    pairs = np.unique(pc.list_parent_indices(lists).to_numpy() * size + known.indices.to_numpy()) if size else np.zeros(0, int)
+    ends = np.searchsorted(pairs, np.arange(len(part) + 1) * size).astype(np.int32)
+    terms = pa.ListArray.from_arrays(pa.array(ends), known.dictionary.take(pa.array(pairs % max(1, size))))
+    return pa.record_batch([terms], names=["terms"])
+
+
+def terms_to_keep(texts: DataFrame) -> int:
+    """About how many terms are in enough documents of a language.
+
+    All documents are read, but only one term in ``SIZED`` is counted, chosen by its hash.
     """
-    lang, source, text = (F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text"))
-    terms = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(TERM), 0)
-    tagged = F.transform(terms, lambda t: F.concat("lang", F.lit(":"), t))
-    return docs.select(lang, source, text).select("lang", "source", tagged.alias("terms"))
+
+    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in map(each_term_once, chain.from_iterable(map(split_terms, batches))):
+            known = part.column("terms").flatten().dictionary_encode()
+            names = known.dictionary.to_numpy(zero_copy_only=False)
+            chosen = pd.util.hash_array(names, categorize=False) % SIZED == 0
+            yield pa.record_batch([known.dictionary.take(known.indices.filter(chosen[known.indices]))], names=["term"])
+
+    counted = texts.mapInArrow(some, "term string").groupBy("term").agg(F.count("*").alias("n"))
+    return counted.filter(F.col("n") >= LEAST_DOCUMENTS).count() * SIZED
 
 
 def group_counts(docs: DataFrame) -> DataFrame:
     """How often each source of a language uses each term that the language keeps: lang, source, term, n.
 
     The tags give every language its own part of one vocabulary, so a single model counts documents for
-    all languages at once. A vocabulary passes through the driver; where there may be more than
-    ``PART_TERMS`` different terms, they are dealt into parts of about that many, with a model for each.
+    all languages at once. A vocabulary passes through the driver; where it may have more than
+    ``PART_TERMS`` terms, they are dealt into parts of about that many, with a model for each.
     """
     spark = docs.sparkSession
-    tagged = tagged_terms(docs)
-    different = tagged.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
-    parts = -(-different // PART_TERMS)
+    texts = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")))
+    parts = -(-terms_to_keep(texts) // PART_TERMS) or 1
     counts = spark.createDataFrame([], "lang string, source string, term string, n long")
     for part in range(parts):
-        inside = F.filter("terms", lambda t: F.pmod(F.xxhash64(t), F.lit(parts)) == part) if parts > 1 else F.col("terms")
-        rows = tagged.withColumn("terms", inside)
-        model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=LEAST_DOCUMENTS, vocabSize=MOST_TERMS).fit(rows)
+
+        def inside(rows: DataFrame, part: int = part) -> DataFrame:
+            own = F.filter("terms", lambda t: F.pmod(F.xxhash64(t), F.lit(parts)) == part)
+            return rows.withColumn("terms", own) if parts > 1 else rows
+
+        # Document counts need each term of a document once, which is half the work.
+        once = texts.mapInArrow(
+            lambda batches: map(each_term_once, chain.from_iterable(map(split_terms, batches))), "terms array<string>"
+        )
+        counter = CountVectorizer(inputCol="terms", outputCol="vector", minDF=LEAST_DOCUMENTS, vocabSize=MOST_TERMS)
+        model = counter.fit(inside(once))
         if not model.vocabulary:
             continue
+        whole = texts.mapInArrow(
+            lambda batches: chain.from_iterable(map(split_terms, batches)), "lang string, source string, terms array<string>"
+        )
         names = pd.DataFrame({"place": np.arange(len(model.vocabulary), dtype=np.int32), "term": model.vocabulary})
         vector = F.unwrap_udt("vector")
         found = (
-            model.transform(rows)
+            model.transform(inside(whole))
             .select("lang", "source", F.explode(F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("n"))))
             .groupBy("lang", "source", "col.place")
             .agg(F.sum(F.col("col.n").cast("long")).alias("n"))

@@ -55,6 +55,7 @@ def invented(texts):
 @pytest.mark.parametrize("part_terms, at_once", [(2_000_000, 8192), (7, 3)])
 def test_equals_plain_comparison(spark, texts, monkeypatch, part_terms, at_once):
     monkeypatch.setattr(divergence, "PART_TERMS", part_terms)
+    monkeypatch.setattr(divergence, "SIZED", 1)
     monkeypatch.setattr(divergence, "TERMS_AT_ONCE", at_once)
     monkeypatch.setattr(divergence, "SOURCES_AT_ONCE", at_once)
     rows = invented(texts)

@@ -7,6 +7,7 @@ once. Ratios over a zero floor follow IEEE conventions instead of raising under
 
 from __future__ import annotations
 
+from decimal import Decimal
 from fractions import Fraction
 
 import numpy as np
@@ -18,9 +19,12 @@ from pyspark.sql.types import DoubleType
 
 # Exact type for summing ordinary levels: 38 digits, 18 of them after the point.
 EXACT_DECIMAL = "decimal(38,18)"
-# An exact number: a decimal, or its text where it has too many digits for one.
+# An exact number: the sum of a decimal and a number written as text, for digits that a decimal can't hold.
+# Either may be null.
 EXACT_NUMBER = f"struct<plain:{EXACT_DECIMAL},wide:string>"
 
+MOST_ZEROS = 5000
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -43,17 +47,30 @@ def exact_mean(numbers: str) -> Column:
     rare, are finished with fractions of unlimited size.
     """
     plain, wide = F.col(f"{numbers}.plain"), F.collect_list(f"{numbers}.wide")
-    whole = _mean_with_wide(F.sum(plain), F.count(plain), wide)
+    whole = _mean_with_wide(F.sum(plain), F.count(numbers), wide)
     return F.when(F.size(wide) == 0, F.avg(plain).cast("double")).otherwise(whole)
 
 
+def exact_difference(number: str, less: Column) -> Column:
+    """An exact number minus a decimal with up to six digits after the point."""
+    plain = F.coalesce(F.col(f"{number}.plain"), F.lit(0)).cast("decimal(31,18)")
+    difference = (plain - less.cast("decimal(20,6)")).cast(EXACT_DECIMAL)
+    return F.when(F.col(number).isNotNull(), F.struct(difference.alias("plain"), F.col(f"{number}.wide").alias("wide")))
+
+
+def _fraction(text: str) -> Fraction:
+    """A number's text as a fraction. Powers of ten beyond 5,000 count as that, far outside all doubles."""
+    digits, _, power = text.lower().partition("e")
+    size = power.lstrip("+-").lstrip("0")
+    size = int(size or 0) if len(size) < 5 else MOST_ZEROS
+    return Fraction(Decimal(digits)) * Fraction(10) ** (min(size, MOST_ZEROS) * (-1 if power.startswith("-") else 1))
+
+
 @F.arrow_udf(DoubleType())
 def _mean_with_wide(total: pa.Array, count: pa.Array, wide: pa.Array) -> pa.Array:
     means: list[float | None] = [None] * len(wide)
     for i in np.flatnonzero(pc.greater(pc.list_value_length(wide), 0).fill_null(False).to_numpy(zero_copy_only=False)):
-        values = wide[i].as_py()
-        whole = sum(map(Fraction, values), Fraction(total[i].as_py() or 0))
-        mean = whole / (len(values) + count[i].as_py())
+        mean = sum(map(_fraction, wide[i].as_py()), Fraction(total[i].as_py() or 0)) / count[i].as_py()
         try:
             means[i] = float(mean)
         except OverflowError:  # beyond the largest double

@@ -12,7 +12,7 @@ all rows spreads over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclefloor.functions.arith import exact_mean, exact_number
@@ -118,9 +118,9 @@ def map_to_areas(rows: DataFrame, catalog_latest: DataFrame) -> DataFrame:
 
 
 def resample_mean(
-    rows: DataFrame, grain: str = "quarter", keys: tuple[str, ...] = ("area",)
+    rows: DataFrame, grain: str = "quarter", keys: tuple[str, ...] = ("area",), others: tuple[Column, ...] = ()
 ) -> DataFrame:
-    """Per key and calendar period: the exact mean of the non-null levels, and how many there are.
+    """Per key and calendar period: the exact mean of the non-null levels, how many there are, and ``others``.
 
     ``rows`` needs ``obs_date``, ``level`` and ``exact``. Partial periods count. The mean is of
     exact numbers, rounded once to a double, so it does not depend on the order of summation.
@@ -133,6 +133,7 @@ def resample_mean(
         .agg(
             exact_mean("exact").alias("urate"),
             F.count("level").alias("n_values"),
+            *others,
         )
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclefloor.functions.periods import quarter_label
-from cyclefloor.operators import cycles
+from cyclefloor.operators import asymmetry, cycles
 from cyclefloor.operators.floor import borrowed_floor, date_and_floor, floor_from_peaks, gap_columns
 from cyclefloor.operators.interpolation import clamp, edge_slopes as chord_slopes, fill_floor
 from cyclefloor.operators.series import (
@@ -125,6 +125,11 @@ def pluck_amplitudes(spark: SparkSession, root: str) -> DataFrame:
     return cycles.pluck_amplitudes(_flagged(spark, root), "urate", "area")
 
 
+def pluck_asymmetry_test(spark: SparkSession, root: str) -> DataFrame:
+    """Whether a rise's size predicts the fall after it, and a fall's the next rise, per area and over all."""
+    return asymmetry.least_squares(asymmetry.swing_pairs(pluck_amplitudes(spark, root)))
+
+
 def edge_slopes(spark: SparkSession, root: str) -> DataFrame:
     return chord_slopes(_flagged(spark, root), "area", "peak", "urate")
 

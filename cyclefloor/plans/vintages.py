@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from cyclefloor.functions.periods import quarter_label, quarter_start_from_label
 from cyclefloor.operators.floor import date_and_floor
+from cyclefloor.operators.observations import clean_observations
 from cyclefloor.operators.realtime import realtime_floor, running_threshold
 from cyclefloor.operators.series import add_threshold, number_positions
+from cyclefloor.operators.spells import vintage_spells
 from cyclefloor.operators.turning_points import flag_turning_points, turning_point_rows
 from cyclefloor.plans.gap import gap_report_frame
 from cyclefloor.plans.panel import vintage_panel
@@ -48,6 +50,19 @@ def realtime_gap_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def vintage_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every observation's published values with the time for which each was current, written as Parquet.
+
+    ``operators.spells.published_on`` reads the values of any date from it.
+    """
+    spells = vintage_spells(clean_observations(read_table(spark, root, "observations")))
+    out = out or job_dir(spark, "vintage_history")
+    run, folder = new_version(out)
+    write_parquet(spells, folder)
+    commit(spark, out, run)
+    return spark.read.schema(spells.schema).parquet(folder)
+
+
 def dated_points(panel: DataFrame, params: DataFrame) -> DataFrame:
     """``area, quarter, kind`` of the turning points of a panel ``area, quarter, urate``."""
     rows = panel.select("area", "quarter", "urate").withColumn(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cyclefloor.functions.parsing import NUMBER_PATTERN, trimmed
 from cyclefloor.functions.periods import quarter_start_from_label
 
 
@@ -27,11 +28,21 @@ def start_quarter(tlb: Column | str) -> Column:
 def read_parameter_csv(spark: SparkSession, path: str, key: str = "area") -> DataFrame:
     """The parameter table from a CSV with a header, as kept by hand.
 
-    Columns are found by name, in any order and among others; ``key`` names the one with the area. An
-    empty field is null, and text in place of a multiplier fails the job.
+    Columns are found by name, in any order and among others; ``key`` names the one with the area. Quoted
+    fields may hold commas, line breaks and doubled quotes. The area is taken exactly as written, and an
+    empty one is empty text. A multiplier that is blank or no decimal number fails the job.
     """
-    rows = spark.read.option("header", True).csv(path)
-    return rows.select(F.col(key).alias("area"), F.col("x_multiplier_choice").cast("double"), "tlb")
+    rows = (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("nullValue", "\u0000")  # so that a quoted empty field stays empty text
+        .csv(path)
+    )
+    number = trimmed("x_multiplier_choice")
+    problem = F.concat(F.lit("multiplier is not a number: "), F.coalesce("x_multiplier_choice", F.lit("blank")))
+    multiplier = F.when(number.rlike(NUMBER_PATTERN), number.cast("double")).otherwise(F.raise_error(problem).cast("double"))
+    return rows.select(F.coalesce(F.col(key), F.lit("")).alias("area"), multiplier.alias("x_multiplier_choice"), "tlb")
 
 
 def read_parameters(params: DataFrame) -> DataFrame:

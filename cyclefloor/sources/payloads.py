@@ -25,12 +25,19 @@ EMPTY = "empty"
 
 
 def parse_bodies(payloads: DataFrame) -> DataFrame:
-    """Add ``_object`` (whether the whole body is one JSON object) and ``_obs``.
+    """Add ``_object`` (whether the whole body is one strict JSON object) and ``_obs``.
 
-    The body is read as the only element of an array, which fails if any text follows the object.
+    The body is read as the only element of an array and as the first of two, so text behind the object
+    is noticed even if it closes the array. These readers allow single quotes, so a last one, which reads
+    no field, looks for errors without them.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
-    is_object = alone & F.startswith(trimmed("payload"), F.lit("{"))
+
+    def elements(end: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit(end)))
+
+    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_error"}
+    error = F.from_json("payload", "_none STRING, _error STRING", strict).getField("_error")
+    is_object = F.startswith(trimmed("payload"), F.lit("{")) & (elements("]") == 1) & (elements(",0]") == 2) & error.isNull()
     return payloads.withColumn("_object", F.coalesce(is_object, F.lit(False))).withColumn(
         "_obs", F.from_json("payload", PAYLOAD_SCHEMA).getField("observations")
     )

@@ -30,6 +30,11 @@ def _same(a, b, rel):
     return a == b
 
 
+def same_numbers(got, want, rel=1e-9):
+    """Whether two rows of numbers agree; null only equals null."""
+    return len(got) == len(want) and all(_same(a, b, rel) for a, b in zip(got, want))
+
+
 def _order(r):
     return tuple((v is None, str(v)) for v in r)
 

@@ -14,8 +14,14 @@ GROUPS = {
     "ordinary": ["4.1", "4.2", "4.3"],
     "digits": ["123456789012345678.123456789012345678901", "0.3"],
     "huge": ["1e400"],
+    "endless": ["1e999999999999999999999", "1"],
+    "tiny": ["1e-999999999999999999999", "1"],
+    "many_digits": ["0." + "1" * 6000, "1"],
 }
 
+# Means that can't be had from fractions: beyond a double, or of numbers too long to write out.
+OUTSIDE = {"huge": float("inf"), "endless": float("inf"), "tiny": 0.5, "many_digits": (1 + 1 / 9) / 2}
+
 
 @pytest.mark.parametrize("reverse", [False, True])
 def test_means_are_exact_and_keep_every_value(spark, reverse):
@@ -26,5 +32,7 @@ def test_means_are_exact_and_keep_every_value(spark, reverse):
     assert {r.series_id: r.n_values for r in means} == {k: len(v) for k, v in GROUPS.items()}
     for r in means:
         values = GROUPS[r.series_id]
-        exact = sum(map(Fraction, values)) / len(values)
-        assert r.urate == (float("inf") if r.series_id == "huge" else float(exact)), r.series_id
+        if r.series_id in OUTSIDE:
+            assert r.urate == OUTSIDE[r.series_id]
+        else:
+            assert r.urate == float(sum(map(Fraction, values)) / len(values)), r.series_id

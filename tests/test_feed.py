@@ -66,9 +66,16 @@ def test_odd_payload_bodies(spark):
         6: '{"observations":7}',
         7: '{"observations":[]}, {}',
         8: "",
+        9: '{"observations":[{"date":"2020-01-01","value":"1"}]}] trailing',
+        10: '{"observations":[]}, 1] trailing',
+        11: "{'observations':[{'date':'2020-01-01','value':'1'}]}",
+        12: '{"observations":[{"date":"2020-01-01","value":"1"}',
+        13: '{"note":{"a":[1,{"b":null}]},"observations":[{"date":"2020-01-01","value":"1","more":[]}],"count":1}\n',
     }
-    rows = [(i, "s", 200, b) for i, b in bodies.items()]
-    table = spark.createDataFrame(rows, "fetch_id long, series_id string, status int, payload string")
+    rows = [(i, "s", T0, 200, b) for i, b in bodies.items()]
+    table = spark.createDataFrame(
+        rows, "fetch_id long, series_id string, fetched_at timestamp_ntz, status int, payload string"
+    )
     found = {r.fetch_id: (r.reason, r.n_obs, r.n_missing) for r in payloads.validate_payloads(table).collect()}
     assert found == {
         1: (None, 1, 1),
@@ -79,4 +86,9 @@ def test_odd_payload_bodies(spark):
         6: ("no_observations", None, None),
         7: ("bad_json", None, None),
         8: ("bad_json", None, None),
+        9: ("bad_json", None, None),
+        10: ("bad_json", None, None),
+        11: ("bad_json", None, None),
+        12: ("bad_json", None, None),
+        13: (None, 1, 0),
     }

@@ -1,5 +1,7 @@
 """Parameters kept by hand as CSV."""
 
+import csv
+
 import pytest
 
 from cyclefloor.sources.parameters import read_parameter_csv, read_parameters
@@ -20,7 +22,23 @@ def test_columns_are_found_by_name(spark, scratch):
     ]
 
 
-def test_text_in_place_of_a_multiplier_fails(spark, scratch):
-    path = write(scratch, ",,north,high")
-    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+@pytest.mark.parametrize("multiplier", ["high", "", " ", "1,5", "NaN", "1d"])
+def test_text_in_place_of_a_multiplier_fails(spark, scratch, multiplier):
+    path = write(scratch, f',,north,"{multiplier}"')
+    with pytest.raises(Exception, match="multiplier is not a number"):
         read_parameter_csv(spark, path, key="country").collect()
+
+
+def test_names_are_kept_as_written(spark, scratch):
+    names = ["a,b", 'the "north"', "two\nlines", "two\r\nlines", " padded ", "", "Case", "back\\slash", "'", "#", "NULL"]
+    path = f"{scratch}/parameters.csv"
+    with open(path, "w", newline="") as f:
+        writer = csv.writer(f, quoting=csv.QUOTE_ALL, lineterminator="\n")
+        writer.writerow(["country", "x_multiplier_choice", "tlb"])
+        writer.writerows([n, " 0.5", ""] for n in names)
+        f.write(",1.5,2001q2\n")
+    rows = read_parameters(read_parameter_csv(spark, path, key="country")).collect()
+    assert sorted(r.area for r in rows) == sorted([*names, ""])
+    assert {(r.multiplier, str(r.start_quarter), r.n_rows) for r in rows if r.area == ""} == {
+        (0.5, "None", 2), (1.5, "2001-04-01", 2)
+    }

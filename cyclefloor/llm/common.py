@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,12 +44,16 @@ def broadcast_if_small(df: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFr
 def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Parts of a batch with the UTF-8 bytes of their texts, each of about ``limit`` bytes.
 
-    A null text is empty. A text is never divided between parts.
+    A null text is empty. A text is never divided between parts. Only one part's texts are copied at a time,
+    and memory that Arrow no longer uses is given back behind the last one, so a worker stays small through
+    a long job.
     """
-    raw = [t or b"" for t in batch.column(text).cast(pa.binary()).to_pylist()]
-    start = size = 0
-    for i, t in enumerate(raw):
-        size += len(t)
-        if size >= limit or i + 1 == len(raw):
-            yield batch.slice(start, i + 1 - start), raw[start : i + 1]
-            start, size = i + 1, 0
+    texts = batch.column(text).cast(pa.binary())
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(batch):
+        done = ends[start - 1] if start else 0
+        end = min(int(np.searchsorted(ends, done + limit)) + 1, len(batch))
+        yield batch.slice(start, end - start), [t or b"" for t in texts.slice(start, end - start).to_pylist()]
+        start = end
+    pa.default_memory_pool().release_unused()

@@ -26,17 +26,20 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # A labelled value: one to three words, a colon, equals or number sign, and what follows up to white
 # space or a mark.
 SEPARATOR = re.compile(r"[:=#]")
-LABEL = re.compile(r"(?:[^\W\d_]{1,30}[ _-]){0,2}[^\W\d_]{1,30} ?\Z")
-VALUE = re.compile(r" ?[\"']?([^\s\"',;<>()]+)")
-LABEL_REACH = 94
+LABEL = re.compile(r" ?[^\W\d_]{1,30}(?:[ _-][^\W\d_]{1,30}){0,2}")  # read backwards from the mark
+VALUE_START = re.compile(r" ?[\"']?(?=[^\s\"',;<>()])")
+VALUE = re.compile(r"[^\s\"',;<>()]+")
 
 # A run of characters that may hold a value in prose; the group is its first digit, if it has one.
 RUN = re.compile(r"(?=[^\s\"',;<>()0-9]*+([0-9])?)[^\s\"',;<>()]++")
 DIGIT = re.compile("[0-9]")
 MARKS = string.punctuation + "\u00a1\u00bf\u00ab\u00bb\u2026\u2013\u2014\u2018\u2019\u201c\u201d\u3002\u3001"
 CONTEXT_WORDS = 3
+LONGEST_WORD = 100
+WORD = re.compile(rf"\s*(\S{{1,{LONGEST_WORD + 1}}})")
 GAP = "_"
 PATTERNS_AT_ONCE = 500_000
+SLICE_BYTES = 1 << 20  # what is found in a slice takes many times its size
 
 # Trust and confidence are whole thousandths, so the scoring reaches a state that stays the same.
 FULL_TRUST = 1000
@@ -62,7 +65,7 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     if "@" in text:
         found += [(0, *m.span()) for m in EMAIL.finditer(text) if m[1]]
     for m in ADDRESS.finditer(text):
-        if m[1] and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if m[1] and all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
             found.append((1, *m.span()))
     for m in CARD.finditer(text):
         digits = re.sub("[ -]", "", m[0])
@@ -75,33 +78,49 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def identifier_like(value: str) -> bool:
-    """Whether a value can be an identifier: five or more characters with a digit among them."""
-    return len(value) >= 5 and re.search("[0-9]", value) is not None
+def value_keys(text: str, starts: list[int], end: int) -> list[bytes]:
+    """A short key, taken from all of it, for each value that begins at one of ``starts`` and ends at ``end``.
+
+    Values are hashed from their end, so those within one another are read once.
+    """
+    state, keys = hashlib.blake2b(digest_size=16), []
+    for start in reversed(starts):
+        state.update(text[start:end][::-1].encode("utf-8", "replace"))
+        keys.append(state.copy().digest())
+        end = start
+    return keys[::-1]
 
 
 def value_key(value: str) -> bytes:
-    """A short key for a value of any length, taken from all of it."""
-    return hashlib.blake2b(value.encode("utf-8", "replace"), digest_size=16).digest()
+    return value_keys(value, [0], len(value))[0]
 
 
 def labelled_values(text: str, base: list[tuple[int, int, int]]) -> list[tuple[str, bytes, bool, int, int, bool]]:
     """(pattern, value, like, start, end, seed) of values behind a label; seeds are known personal data.
 
     The pattern is the label's words in lower case and the separator. ``value`` is the value's key, and
-    ``like`` tells whether it can be an identifier.
+    ``like`` tells whether it can be an identifier: five or more characters with a digit among them.
     """
-    found = []
-    starts = {start: end for _, start, end in base}
+    places: dict[int, list[tuple[str, int, bool]]] = {}
+    known = {start: end for _, start, end in base}
+    run_end = end = 0
+    mirrored = text[::-1]
     for m in SEPARATOR.finditer(text):
-        label = LABEL.search(text, max(0, m.start() - LABEL_REACH), m.start())
-        value = VALUE.match(text, m.end())
+        label = LABEL.match(mirrored, len(text) - m.start())
+        value = VALUE_START.match(text, m.end())
         if label and value:
-            start = value.start(1)
-            end = starts.get(start, value.end(1))
-            pattern = " ".join(re.split("[ _-]", label[0].lower().strip())) + m[0]
-            whole = text[start:end].rstrip(".")
-            found.append((pattern, value_key(whole), identifier_like(whole), start, start + len(whole), start in starts))
+            start = value.end()
+            if start >= run_end:
+                run_end = VALUE.match(text, start).end()
+                end = start + len(text[start:run_end].rstrip("."))
+            pattern = " ".join(re.split("[ _-]", label[0][::-1].lower().strip())) + m[0]
+            places.setdefault(known.get(start, max(start, end)), []).append((pattern, start, start in known))
+    found = []
+    for end, values in places.items():
+        starts = [start for _, start, _ in values]
+        last_digit = max(text.rfind(d, starts[0], end) for d in string.digits)
+        for (pattern, start, seed), key in zip(values, value_keys(text, starts, end)):
+            found.append((pattern, key, end - start >= 5 and last_digit >= start, start, end, seed))
     return found
 
 
@@ -110,23 +129,14 @@ def words(text: str) -> list[str]:
     return [w for t in text.lower().split() if (w := t.strip(MARKS))]
 
 
-def words_beside(text: str, at: int, step: int) -> list[str]:
-    """Up to three words that end before ``at`` (step -1) or begin behind it (step 1), the nearest first.
-
-    They end at a word with a digit, which is a value itself.
-    """
-    reach = 64
-    while True:
-        low, high = (max(0, at - reach), at) if step < 0 else (at, at + reach)
-        found = words(text[low:high])[::step]
-        if len(found) > CONTEXT_WORDS or (low == 0 if step < 0 else high >= len(text)):
-            break
-        reach *= 2
+def words_behind(text: str, at: int) -> list[str]:
+    """Up to three words from ``at`` on. They end at a word with a digit, which is a value itself, or a very long one."""
     near = []
-    for w in found[:CONTEXT_WORDS]:
-        if DIGIT.search(w):
+    while len(near) < CONTEXT_WORDS and (m := WORD.match(text, at)):
+        if len(m[1]) > LONGEST_WORD or DIGIT.search(m[1]):
             break
-        near.append(w)
+        near += [w] if (w := m[1].strip(MARKS)) else []
+        at = m.end()
     return near
 
 
@@ -144,8 +154,13 @@ def values_in_prose(
     text: str, base: list[tuple[int, int, int]], labelled: list[tuple[str, bytes, bool, int, int, bool]]
 ) -> list[tuple[str, bytes, bool, int, int, bool]]:
     """Like ``labelled_values``, for the words around known personal data and every other value with a digit."""
-    places = {(start, end): True for _, start, end in base}
-    places |= {(start, end): seed for _, _, _, start, end, seed in labelled if seed or DIGIT.search(text, start, end)}
+    places: dict[tuple[int, int], tuple[bool, bytes | None, bool]] = {(start, end): (True, None, False) for _, start, end in base}
+    digit = -1
+    for _, key, like, start, end, seed in sorted(labelled, key=lambda v: v[3]):
+        if digit < start:
+            digit = m.start() if (m := DIGIT.search(text, start)) else len(text)
+        if seed or digit < end:
+            places[start, end] = seed, key, like
     if DIGIT.search(text):
         taken = sorted(places)
         i = reached = 0
@@ -155,16 +170,27 @@ def values_in_prose(
                     reached = max(reached, taken[i][1])
                     i += 1
                 if reached <= m.start():
-                    places[m.start(), m.start() + len(m[0].rstrip(".!?:"))] = False
+                    places[m.start(), m.start() + len(m[0].rstrip(".!?:"))] = False, None, False
     found = []
-    for (start, end), seed in places.items():
+    mirrored = text[::-1]
+    for (start, end), (seed, key, like) in places.items():
         glued = start > 0 and text[start - 1] in ":=#"
-        patterns = surroundings([] if glued else words_beside(text, start, -1), words_beside(text, end, 1))
-        key, like = value_key(text[start:end]), identifier_like(text[start:end])
+        before = [] if glued else [w[::-1].lower() for w in words_behind(mirrored, len(text) - start)]
+        patterns = surroundings(before, [w.lower() for w in words_behind(text, end)])
+        if key is None:
+            key, like = value_key(text[start:end]), end - start >= 5 and DIGIT.search(text, start, end) is not None
         found += [(pattern, key, like, start, end, seed) for pattern in patterns]
     return found
 
 
+def as_lists(rows: list[tuple], ends: tuple[int, ...], kind: pa.ListType) -> pa.Array:
+    """Tuples as lists of structs, with the rows up to each of ``ends`` in one list."""
+    fields = list(kind.value_type)
+    columns = zip(*rows) if rows else [[] for _ in fields]
+    structs = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], fields=fields)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), structs)
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """The fixed spans and labelled values of each text, saved; one row, with a number of its own, for each."""
 
@@ -190,16 +216,17 @@ def scan(docs: DataFrame) -> DataFrame:
             ]
         )
         for batch in batches:
-            for part, raw in slices(batch, "text"):
-                base, slots = [], []
+            for part, raw in slices(batch, "text", SLICE_BYTES):
+                base, slots, ends = [], [], [(0, 0)]
                 for t in raw:
                     text = t.decode("utf-8", "replace")
                     spans = fixed_spans(text)
-                    base.append([dict(zip(("kind", "start", "end"), s)) for s in spans])
                     values = labelled_values(text, spans)
-                    values += values_in_prose(text, spans, values)
-                    slots.append([dict(zip(("pattern", "value", "like", "start", "end", "seed"), s)) for s in values])
-                columns = [pa.array(c, f.type) for c, f in zip((base, slots), schema)]
+                    base += spans
+                    slots += values
+                    slots += values_in_prose(text, spans, values)
+                    ends.append((len(base), len(slots)))
+                columns = [as_lists(c, e, f.type) for c, e, f in zip((base, slots), zip(*ends), schema)]
                 yield pa.record_batch(
                     [*(part.column(c) for c in ("row", "doc_id", "text_hash")), *columns],
                     names=["row", "doc_id", "text_hash", "base", "slots"],
@@ -239,7 +266,7 @@ def ordinary_words(docs: DataFrame, most: dict[str, int]) -> DataFrame:
                             del sought[nearest[p]]
 
         for batch in batches:
-            for _, raw in slices(batch, "text"):
+            for _, raw in slices(batch, "text", SLICE_BYTES):
                 for t in raw:
                     w = words(t.decode("utf-8", "replace"))
                     for i, (a, b) in enumerate(zip(w, w[1:])):

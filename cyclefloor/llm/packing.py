@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 from cyclefloor.llm.common import slices
 from cyclefloor.llm.pieces import id_encoder, read_definition
 
-WINDOW_TOKENS = 1 << 22
+WINDOW_TOKENS = 1 << 21
+SLICE_BYTES = 1 << 20
+ROWS_AT_ONCE = 1000
 PIECES = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -66,7 +69,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int =
     (little-endian 32-bit), doc_tokens, sequence_id and offset (within the sequence). Every token is in
     exactly one piece and sequences have no gaps. Repeated rows are packed as documents of their own.
 
-    Each task packs its own documents in windows of about four million tokens, so nothing is
+    Each task packs its own documents in windows of about two million tokens, so nothing is
     shuffled. All sequences are full but a few at the end of a window, whose sizes are powers of two.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
@@ -79,24 +82,25 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity: int =
         tokens: list[bytes] = []
         size = 0
         for batch in batches:
-            for part, raw in slices(batch, "text"):
+            for part, raw in slices(batch, "text", SLICE_BYTES):
                 ids += part.column("doc_id").to_pylist()
                 new = [t + end for t in encoder.encode(raw)]
                 tokens += new
                 size += sum(map(len, new)) // 4
                 if size >= WINDOW_TOKENS:
-                    yield place(ids, tokens, next_id)
+                    yield from place(ids, tokens, next_id)
                     next_id += len(sequence_sizes(size, capacity))
                     ids, tokens, size = [], [], 0
         if ids:
-            yield place(ids, tokens, next_id)
+            yield from place(ids, tokens, next_id)
 
-    def place(ids: list[int | None], tokens: list[bytes], first: int) -> pa.RecordBatch:
-        rows = [
+    def place(ids: list[int | None], tokens: list[bytes], first: int) -> Iterator[pa.RecordBatch]:
+        rows = (
             (ids[i], start, n, tokens[i][4 * start : 4 * (start + n)], len(tokens[i]) // 4, first + at, offset)
             for i, start, n, at, offset in assign([len(t) // 4 for t in tokens], capacity)
-        ]
-        return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), PIECES)], schema=PIECES)
+        )
+        while some := list(islice(rows, ROWS_AT_ONCE)):
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*some), PIECES)], schema=PIECES)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         pack_partition,

@@ -16,7 +16,7 @@ from typing import Any
 from tokenizers import Encoding, Tokenizer
 
 ENCODE_BYTES = 1 << 18
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 500_000
 LONG_PIECE = 64
 
 # White space beyond ASCII, as UTF-8: next line, no-break space, ogham space, the spaces and line

@@ -47,15 +47,20 @@ def split_terms(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([lang, source, lists], names=["lang", "source", "terms"])
 
 
-def each_term_once(part: pa.RecordBatch) -> pa.RecordBatch:
-    """The terms of each row without repeats."""
+def each_term_once(part: pa.RecordBatch, one_in: int = 1) -> pa.RecordBatch:
+    """The terms of each row without repeats, or only one term in ``one_in``, chosen by its hash."""
     lists = part.column("terms")
     known = lists.flatten().dictionary_encode()
-    size = len(known.dictionary)
-    pairs = np.unique(pc.list_parent_indices(lists).to_numpy() * size + known.indices.to_numpy()) if size else np.zeros(0, int)
+    terms, size = known.indices.to_numpy(), len(known.dictionary)
+    pairs = pc.list_parent_indices(lists).to_numpy() * size + terms
+    if one_in > 1:
+        names = known.dictionary.to_numpy(zero_copy_only=False)
+        pairs = pairs[(pd.util.hash_array(names, categorize=False) % one_in == 0)[terms]]
+    pairs = np.sort(pairs)
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     ends = np.searchsorted(pairs, np.arange(len(part) + 1) * size).astype(np.int32)
-    terms = pa.ListArray.from_arrays(pa.array(ends), known.dictionary.take(pa.array(pairs % max(1, size))))
-    return pa.record_batch([terms], names=["terms"])
+    found = pa.ListArray.from_arrays(pa.array(ends), known.dictionary.take(pa.array(pairs % max(1, size))))
+    return pa.record_batch([found], names=["terms"])
 
 
 def terms_to_keep(texts: DataFrame) -> int:
@@ -65,11 +70,8 @@ def terms_to_keep(texts: DataFrame) -> int:
     """
 
     def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in map(each_term_once, chain.from_iterable(map(split_terms, batches))):
-            known = part.column("terms").flatten().dictionary_encode()
-            names = known.dictionary.to_numpy(zero_copy_only=False)
-            chosen = pd.util.hash_array(names, categorize=False) % SIZED == 0
-            yield pa.record_batch([known.dictionary.take(known.indices.filter(chosen[known.indices]))], names=["term"])
+        for part in chain.from_iterable(map(split_terms, batches)):
+            yield pa.record_batch([each_term_once(part, SIZED).column("terms").flatten()], names=["term"])
 
     counted = texts.mapInArrow(some, "term string").groupBy("term").agg(F.count("*").alias("n"))
     return counted.filter(F.col("n") >= LEAST_DOCUMENTS).count() * SIZED

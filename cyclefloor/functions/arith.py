@@ -7,13 +7,14 @@ once. Ratios over a zero floor follow IEEE conventions instead of raising under
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -46,11 +47,30 @@ def exact_mean(numbers: str) -> Column:
     Nulls are ignored. Decimals are summed by Spark. Groups that also hold wide numbers, which are
     rare, are finished with fractions of unlimited size.
     """
-    plain, wide = F.col(f"{numbers}.plain"), F.collect_list(f"{numbers}.wide")
+    plain, wide = F.col(f"{numbers}.plain"), _wide_numbers(F.col(f"{numbers}.wide"), F.lit(1))
     whole = _mean_with_wide(F.sum(plain), F.count(numbers), wide)
     return F.when(F.size(wide) == 0, F.avg(plain).cast("double")).otherwise(whole)
 
 
+def exact_sums(rows: DataFrame, keys: Sequence[Column | str], numbers: str) -> DataFrame:
+    """Partial means: ``keys, wide, plain, n``, to be finished by :func:`mean_of_sums` over any of the keys.
+
+    Decimals are summed in one row per key (``wide`` null); each distinct wide number has a row of its
+    own. Only sums and counts are kept, so Spark can reduce the rows in a hash table before it moves them.
+    """
+    return rows.groupBy(*keys, F.col(f"{numbers}.wide").alias("wide")).agg(
+        F.sum(f"{numbers}.plain").alias("plain"), F.count(numbers).alias("n")
+    )
+
+
+def mean_of_sums() -> Column:
+    """Aggregate: the exact mean behind the rows of :func:`exact_sums`, rounded once to a double."""
+    plain, n, wide = F.sum("plain"), F.sum("n"), _wide_numbers(F.col("wide"), F.col("n"))
+    # A narrower sum leaves the quotient more digits; sums too large for it need none of them.
+    ordinary = F.coalesce(plain.try_cast("decimal(34,18)") / n, plain / n).cast("double")
+    return F.when(F.size(wide) == 0, ordinary).otherwise(_mean_with_wide(plain, n, wide))
+
+
 def exact_difference(number: str, less: Column) -> Column:
     """An exact number minus a decimal with up to six digits after the point."""
     plain = F.coalesce(F.col(f"{number}.plain"), F.lit(0)).cast("decimal(31,18)")
@@ -58,6 +78,10 @@ def exact_difference(number: str, less: Column) -> Column:
     return F.when(F.col(number).isNotNull(), F.struct(difference.alias("plain"), F.col(f"{number}.wide").alias("wide")))
 
 
+def _wide_numbers(text: Column, times: Column) -> Column:
+    return F.collect_list(F.when(text.isNotNull(), F.struct(text.alias("text"), times.alias("times"))))
+
+
 def _fraction(text: str) -> Fraction:
     """A number's text as a fraction. Powers of ten beyond 5,000 count as that, far outside all doubles."""
     digits, _, power = text.lower().partition("e")
@@ -70,7 +94,8 @@ def _fraction(text: str) -> Fraction:
 def _mean_with_wide(total: pa.Array, count: pa.Array, wide: pa.Array) -> pa.Array:
     means: list[float | None] = [None] * len(wide)
     for i in np.flatnonzero(pc.greater(pc.list_value_length(wide), 0).fill_null(False).to_numpy(zero_copy_only=False)):
-        mean = sum(map(_fraction, wide[i].as_py()), Fraction(total[i].as_py() or 0)) / count[i].as_py()
+        numbers = (_fraction(w["text"]) * w["times"] for w in wide[i].as_py())
+        mean = sum(numbers, Fraction(total[i].as_py() or 0)) / count[i].as_py()
         try:
             means[i] = float(mean)
         except OverflowError:  # beyond the largest double

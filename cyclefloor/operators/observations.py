@@ -12,10 +12,12 @@ all rows spreads over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cyclefloor.functions.arith import exact_mean, exact_number
+from cyclefloor.functions.arith import exact_mean, exact_number, exact_sums, mean_of_sums
 from cyclefloor.functions.parsing import (
     MISSING,
     NUMBER_PATTERN,
@@ -112,11 +114,46 @@ def current_values(clean: DataFrame, as_of=None, by_level: bool = True) -> DataF
     )
 
 
+def values_on_dates(clean: DataFrame, dates: Mapping[str, str]) -> DataFrame:
+    """The values current on each of several dates, told apart by ``vintage``, from one pass over the rows.
+
+    ``dates`` gives each vintage's name and its ISO date. For one date the rows equal those of
+    :func:`current_values` with that ``as_of``. A value has one row for each vintage that knew it.
+    """
+    published, payload = F.col("realtime_start"), ["level", "exact"]
+    newest = F.struct("realtime_start", "loaded_at", "level", F.struct(*payload).alias("value"))
+    best = [F.max(F.when(published <= F.to_date(F.lit(day)), newest)).alias(name) for name, day in dates.items()]
+    each = F.array(*[F.struct(F.lit(name).alias("vintage"), F.col(f"`{name}`.value").alias("value")) for name in dates])
+    return (
+        clean.filter(published <= F.to_date(F.lit(max(dates.values()))))
+        .groupBy("series_id", "obs_date")
+        .agg(*best)
+        .select("series_id", "obs_date", F.explode(each).alias("v"))
+        .filter(F.col("v.value").isNotNull())
+        .select("v.vintage", "series_id", "obs_date", *[F.col(f"v.value.{c}").alias(c) for c in payload])
+    )
+
+
 def map_to_areas(rows: DataFrame, catalog_latest: DataFrame) -> DataFrame:
     """Attach each series' area through its latest catalog entry; uncatalogued series drop out."""
     return rows.join(catalog_latest.select("series_id", "area"), "series_id", "inner")
 
 
+def quarterly_area_means(rows: DataFrame, catalog_latest: DataFrame) -> DataFrame:
+    """:func:`resample_mean` per area and quarter, of rows that only know their series and repeat a lot.
+
+    Each series is reduced to sums per quarter before it meets the catalog, so the join does not grow
+    with the number of rows, and a series holding a large share of them is summed in many tasks.
+    """
+    levels = rows.filter(F.col("level").isNotNull())
+    sums = exact_sums(levels, ["series_id", quarter_start("obs_date").alias("quarter_start")], "exact")
+    return (
+        map_to_areas(sums, catalog_latest)
+        .groupBy("area", "quarter_start")
+        .agg(mean_of_sums().alias("urate"), F.sum("n").alias("n_values"))
+    )
+
+
 def resample_mean(
     rows: DataFrame, grain: str = "quarter", keys: tuple[str, ...] = ("area",), others: tuple[Column, ...] = ()
 ) -> DataFrame:
@@ -147,6 +184,8 @@ __all__ = [
     "is_missing",
     "map_to_areas",
     "quarantine_observations",
+    "quarterly_area_means",
     "resample_mean",
+    "values_on_dates",
     "with_reason",
 ]

@@ -89,15 +89,14 @@ def revision_summary(clean: DataFrame) -> DataFrame:
 
 def catalog_coverage(clean: DataFrame, catalog_latest: DataFrame) -> DataFrame:
     """Per area: catalogued series, series with data, span of real levels, rows and missing share."""
-    mapped = clean.join(catalog_latest.select("series_id", "area"), "series_id", "inner")
-    per_series = mapped.groupBy("area", "series_id").agg(
+    per_series = clean.groupBy("series_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count("level").alias("_levels"),
         F.min(F.when(F.col("level").isNotNull(), F.col("obs_date"))).alias("_first"),
         F.max(F.when(F.col("level").isNotNull(), F.col("obs_date"))).alias("_last"),
     )
     series = catalog_latest.select("area", "series_id")
-    joined = series.join(per_series, ["area", "series_id"], "left")
+    joined = series.join(per_series, "series_id", "left")
     n_rows = F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint")
     return joined.groupBy("area").agg(
         F.count(F.lit(1)).alias("n_series"),

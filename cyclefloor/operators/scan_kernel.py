@@ -14,6 +14,8 @@ import math
 
 import pandas as pd
 
+PEAK, TROUGH = 1, 2
+
 
 def scan(levels: list[float], theta: float | None) -> tuple[list[int], list[int]]:
     """Peaks (lows of the level) and troughs (highs), as positions, in order.
@@ -86,22 +88,17 @@ def make_realtime(value: str, theta: str, out: str):
     return run
 
 
-def scan_batch(positions: pd.Series, levels: pd.Series, thetas: pd.Series) -> pd.DataFrame:
-    """Peak and trough positions for a batch of series, one series per row.
+def marks_of_series(levels: pd.Series, thetas: pd.Series) -> pd.Series:
+    """A mark for each position of a batch of series, one series per row: ``PEAK``, ``TROUGH`` or 0.
 
-    ``positions`` and ``levels`` hold each series' arrays in position order; ``thetas`` its
-    threshold (null: no points). A row without arrays gives null results.
+    ``levels`` holds each series' levels in position order; ``thetas`` its threshold (null: no points).
     """
-    peaks: list[list[int] | None] = []
-    troughs: list[list[int] | None] = []
-    for pos, y, t in zip(positions, levels, thetas):
-        if pos is None or y is None:
-            peaks.append(None)
-            troughs.append(None)
-            continue
-        th = None if t is None or pd.isna(t) else float(t)
-        p, tr = scan([float(v) for v in y], th)
-        at = [int(v) for v in pos]
-        peaks.append([at[i] for i in p])
-        troughs.append([at[i] for i in tr])
-    return pd.DataFrame({"peaks": peaks, "troughs": troughs})
+    marked = []
+    for y, theta in zip(levels, thetas):
+        peaks, troughs = scan([float(v) for v in y], None if pd.isna(theta) else float(theta))
+        marks = [0] * len(y)
+        for places, mark in ((peaks, PEAK), (troughs, TROUGH)):
+            for place in places:
+                marks[place] = mark
+        marked.append(marks)
+    return pd.Series(marked, dtype=object)

@@ -1,10 +1,9 @@
 """Turning-point dating (peaks are lows of the level, troughs are highs).
 
-``flag_turning_points`` gathers each series' positions and levels in order with a whole-series
-window, runs the scan of :mod:`cyclefloor.operators.scan_kernel` on the first row of each series
-with an Arrow-batched pandas UDF, and spreads the resulting peak and trough positions over the
-series with another window. One array of levels per series crosses to Python. Spark does not know the
-partitioning after that step, so the last window shuffles the rows of the series by key once more.
+``flag_turning_points`` gathers each series into one row, in order of position, and runs the scan of
+:mod:`cyclefloor.operators.scan_kernel` on its levels with an Arrow-batched pandas UDF, which gives a
+mark for each position. The rows and their marks are then spread out again, so memory grows in line
+with the length of a series. Only levels and thresholds cross to Python.
 """
 
 from __future__ import annotations
@@ -15,30 +14,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType
 
 from cyclefloor.operators import scan_kernel
-from cyclefloor.operators.series import _keys, whole_series
+from cyclefloor.operators.series import _keys
 
 # Ship the kernel by value so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(scan_kernel)
 
 
-SCAN_RESULT = StructType(
-    [StructField("peaks", ArrayType(IntegerType())), StructField("troughs", ArrayType(IntegerType()))]
-)
-
-
-def _scan_column(pts, theta):
-    scan = pandas_udf(scan_kernel.scan_batch, SCAN_RESULT)
-    return scan(F.transform(pts, lambda x: x.getField("p")), F.transform(pts, lambda x: x.getField("v")), theta)
-
-
-def _points(value: str, window) -> F.Column:
-    """Positions and levels of a series in position order, over ``window``."""
-    return F.array_sort(F.collect_list(F.struct(F.col("pos").alias("p"), F.col(value).alias("v"))).over(window))
-
-
 def flag_turning_points(
     series: DataFrame,
     value: str,
@@ -54,14 +38,19 @@ def flag_turning_points(
     """
     ks = _keys(keys)
     base = series.drop(peak, trough)
-    w = whole_series(ks)
-    first = F.col("pos") == F.min("pos").over(w)
-    scanned = base.withColumn("_pts", F.when(first, _points(value, w))).withColumn(
-        "_tp", F.when(first, _scan_column("_pts", theta))
+    others = [c for c in base.columns if c not in [*ks, "pos"]]
+    marks = pandas_udf(scan_kernel.marks_of_series, ArrayType(IntegerType()))
+    levels = F.transform("_rows", lambda r: r.getField(value).cast("double"))
+    gathered = base.groupBy(*ks).agg(F.array_sort(F.collect_list(F.struct("pos", *others))).alias("_rows"))
+    marked = gathered.withColumn("_marks", marks(levels, F.col("_rows")[0].getField(theta)))
+    spread = marked.select(*ks, F.explode(F.arrays_zip("_rows", "_marks")).alias("_r")).select(
+        *ks, "_r._rows.*", F.col("_r._marks").alias("_mark")
+    )
+    return spread.select(
+        *base.columns,
+        (F.col("_mark") == scan_kernel.PEAK).cast("int").alias(peak),
+        (F.col("_mark") == scan_kernel.TROUGH).cast("int").alias(trough),
     )
-    spread = scanned.withColumn("_tp", F.first("_tp", ignorenulls=True).over(w))
-    flag = lambda field: F.coalesce(F.array_contains(F.col("_tp").getField(field), F.col("pos")), F.lit(False)).cast("int")
-    return spread.select(*base.columns, flag("peaks").alias(peak), flag("troughs").alias(trough))
 
 
 def turning_point_rows(

@@ -55,8 +55,7 @@ def attach_catalog(spark: SparkSession, root: str) -> DataFrame:
 def resample_mean(spark: SparkSession, root: str) -> DataFrame:
     """Exact quarterly means of every clean row (all vintages and repeats) per area."""
     clean = ops.clean_observations(_t(spark, root, "observations"))
-    mapped = ops.map_to_areas(clean, latest_catalog(_t(spark, root, "series_catalog")))
-    return ops.resample_mean(mapped, "quarter").select("area", "quarter_start", "urate", "n_values")
+    return ops.quarterly_area_means(clean, latest_catalog(_t(spark, root, "series_catalog"))).select("area", "quarter_start", "urate", "n_values")
 
 
 def resample_monthly(spark: SparkSession, root: str) -> DataFrame:

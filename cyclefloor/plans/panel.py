@@ -11,6 +11,8 @@ rows is summed in parallel before its groups meet.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from cyclefloor.operators.observations import (
     map_to_areas,
     quarantine_observations,
     resample_mean,
+    values_on_dates,
 )
 from cyclefloor.session import job_dir, materialize
 from cyclefloor.sources.catalog import latest_catalog
@@ -69,6 +72,15 @@ def vintage_panel(observations: DataFrame, catalog: DataFrame, as_of) -> DataFra
     return panel_from_values(feed_values(observations, as_of=as_of), catalog)
 
 
+def vintage_panels(observations: DataFrame, catalog: DataFrame, dates: Mapping[str, str]) -> DataFrame:
+    """:func:`vintage_panel` of several named dates, told apart by ``vintage``; the feed is read once."""
+    values = values_on_dates(clean_observations(observations), dates)
+    mapped = map_to_areas(values, latest_catalog(catalog))
+    return resample_mean(mapped, "quarter", ("vintage", "area")).select(
+        "vintage", "area", quarter_label("quarter_start").alias("quarter"), "urate", "quarter_start"
+    )
+
+
 def write_panel(spark: SparkSession, panel: DataFrame, base: str) -> str:
     """Publish the panel as a new version under ``base`` and return its folder."""
     run, path = new_version(base)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclefloor.functions.periods import quarter_label, quarter_start_from_label
+from cyclefloor.functions.periods import quarter_label
 from cyclefloor.operators.floor import date_and_floor
 from cyclefloor.operators.observations import clean_observations
 from cyclefloor.operators.realtime import realtime_floor, running_threshold
@@ -20,9 +20,9 @@ from cyclefloor.operators.series import add_threshold, number_positions
 from cyclefloor.operators.spells import vintage_spells
 from cyclefloor.operators.turning_points import flag_turning_points, turning_point_rows
 from cyclefloor.plans.gap import gap_report_frame
-from cyclefloor.plans.panel import vintage_panel
+from cyclefloor.plans.panel import vintage_panels
 from cyclefloor.plans.quarterly import urate_series
-from cyclefloor.session import job_dir
+from cyclefloor.session import job_dir, materialize
 from cyclefloor.sources.parameters import attach_parameters
 from cyclefloor.sources.sinks import commit, new_version, write_parquet
 from cyclefloor.sources.tables import read_table
@@ -63,19 +63,15 @@ def vintage_history(spark: SparkSession, root: str, out: str | None = None) -> D
     return spark.read.schema(spells.schema).parquet(folder)
 
 
-def dated_points(panel: DataFrame, params: DataFrame) -> DataFrame:
-    """``area, quarter, kind`` of the turning points of a panel ``area, quarter, urate``."""
-    rows = panel.select("area", "quarter", "urate").withColumn(
-        "quarter_start", quarter_start_from_label("quarter")
-    )
-    rows = attach_parameters(rows, params)
-    rows = add_threshold(number_positions(rows, "area"), "urate").select(
-        "area", "pos", "quarter_start", "urate", "theta"
-    )
-    flagged = flag_turning_points(rows, "urate", "area")
-    return turning_point_rows(flagged).select(
-        "area", quarter_label("quarter_start").alias("quarter"), "kind"
+def dated_points(panels: DataFrame, params: DataFrame) -> DataFrame:
+    """``vintage, area, quarter, kind`` of the turning points of panels ``vintage, area, quarter_start, urate``."""
+    keys = ["vintage", "area"]
+    rows = attach_parameters(panels.select(*keys, "quarter_start", "urate"), params)
+    rows = add_threshold(number_positions(rows, keys), "urate", keys=keys).select(
+        *keys, "pos", "quarter_start", "urate", "theta"
     )
+    flagged = flag_turning_points(rows, "urate", keys)
+    return turning_point_rows(flagged).select(*keys, quarter_label("quarter_start").alias("quarter"), "kind")
 
 
 def turning_point_revisions(
@@ -85,13 +81,9 @@ def turning_point_revisions(
     obs = read_table(spark, root, "observations")
     catalog = read_table(spark, root, "series_catalog")
     params = read_table(spark, root, "area_parameters")
-    before = dated_points(vintage_panel(obs, catalog, old), params).withColumn("in_old", F.lit(True))
-    after = dated_points(vintage_panel(obs, catalog, new), params).withColumn("in_new", F.lit(True))
-    keys = ["area", "quarter", "kind"]
-    return before.join(after, keys, "full").select(
-        *keys,
-        F.coalesce("in_old", F.lit(False)).alias("in_old"),
-        F.coalesce("in_new", F.lit(False)).alias("in_new"),
+    points = dated_points(vintage_panels(obs, catalog, {"old": old, "new": new}), params)
+    return points.groupBy("area", "quarter", "kind").agg(
+        F.bool_or(F.col("vintage") == "old").alias("in_old"), F.bool_or(F.col("vintage") == "new").alias("in_new")
     )
 
 
@@ -110,12 +102,13 @@ def gap_report_vintage(
     obs = read_table(spark, root, "observations")
     catalog = read_table(spark, root, "series_catalog")
     params = read_table(spark, root, "area_parameters")
+    panels = materialize(vintage_panels(obs, catalog, {"then": as_of, "now": ALL_PUBLISHED}))
 
-    def report(date: str) -> DataFrame:
-        return gap_report_frame(vintage_panel(obs, catalog, date), params, excluded)
+    def report(vintage: str) -> DataFrame:
+        return gap_report_frame(panels.filter(F.col("vintage") == vintage).drop("vintage"), params, excluded)
 
-    revised = report(ALL_PUBLISHED).select("area", "quarter", F.col("urate_gap").alias("urate_gap_revised"))
-    compared = report(as_of).join(revised, ["area", "quarter"], "left").select(
+    revised = report("now").select("area", "quarter", F.col("urate_gap").alias("urate_gap_revised"))
+    compared = report("then").join(revised, ["area", "quarter"], "left").select(
         "area", "quarter", "urate", "urate_ceiling", "urate_gap", "urate_gap_ratio", "urate_peak", "urate_trough",
         "urate_gap_revised", (F.col("urate_gap_revised") - F.col("urate_gap")).alias("gap_revision"),
     )

@@ -142,8 +142,8 @@ def write_by_key(report: DataFrame, parquet_path: str, csv_path: str, key: str =
     """One Parquet and one CSV output per key, rows with any null dropped, sorted by quarter.
 
     Rows are clustered by key with one shuffle, so each key's Parquet folder holds one file written in
-    quarter order. The CSV is written from that output. A key without any complete row gets an empty
-    Parquet folder and a CSV of the header alone. ``report`` is read twice and should be stored.
+    quarter order. The CSV is written from that output. A key without any complete row gets a
+    Parquet folder without rows and a CSV of the header alone. ``report`` is read twice and should be stored.
     """
     complete = report.dropna()
     clustered = complete.repartition(key).sortWithinPartitions(key, "quarter")
@@ -161,16 +161,10 @@ def write_by_key(report: DataFrame, parquet_path: str, csv_path: str, key: str =
     keys = report.select(key).distinct().filter(F.col(key).isNotNull())
     empty = keys.join(written.select(key).distinct(), key, "left_anti")
     header = F.lit(",".join(report_for_csv(report, key).columns))
-    empty.select(key, header.alias("value")).write.mode("append").partitionBy(key).text(csv_path)
-    _add_folders_of_headers(report.sparkSession, csv_path, parquet_path)
-
-
-def _add_folders_of_headers(spark: SparkSession, csv_path: str, parquet_path: str) -> None:
-    """Make an empty folder in the Parquet output for each key whose CSV is only a header."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs = path(csv_path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for file in fs.globStatus(path(f"{csv_path}/*/*.txt")) or []:
-        fs.mkdirs(path(path(parquet_path), file.getPath().getParent().getName()))
+    named = empty.select(key, header.alias("value"))
+    named.write.mode("append").partitionBy(key).text(csv_path)
+    # Readers skip files whose name starts with an underscore, so these only make the folders.
+    named.write.mode("append").option("mapreduce.output.basename", "_no_rows").partitionBy(key).text(parquet_path)
 
 
 def new_version(base: str) -> tuple[str, str]:

@@ -30,6 +30,9 @@ def test_means_are_exact_and_keep_every_value(spark, reverse):
     clean = observations.clean_observations(table.selectExpr("*", "timestamp'2020-03-01' as loaded_at"))
     means = observations.resample_mean(clean, keys=("series_id",)).collect()
     assert {r.series_id: r.n_values for r in means} == {k: len(v) for k, v in GROUPS.items()}
+    catalog = spark.createDataFrame([(k, k) for k in GROUPS], "series_id string, area string")
+    twice = observations.quarterly_area_means(clean.union(clean), catalog).collect()
+    assert {r.area: (r.urate, r.n_values) for r in twice} == {r.series_id: (r.urate, 2 * r.n_values) for r in means}
     for r in means:
         values = GROUPS[r.series_id]
         if r.series_id in OUTSIDE:

@@ -1,13 +1,14 @@
 """Incremental refresh: recompute only the areas whose inputs changed since the last run.
 
-The refreshed store keeps the panel and the gap report partitioned by area, the parameter table the
-last run used, the list of live areas and the cut-off time up to which raw rows were taken. A
+The refreshed store keeps the panel and the gap report partitioned by hash buckets of the area, so the number
+of files does not grow with that of areas. It also keeps the parameter table the last run used and the
+cut-off time up to which raw rows were taken. A
 refresh takes the rows that landed after the cut-off (``loaded_at``, ``fetched_at``,
 ``updated_at``), finds the series they belong to, the areas those series feed under the old and
 the new catalog, and the areas whose parameter rows changed. Those areas are recomputed from all
 of their rows, because one new row can revise an area's whole history (its threshold, turning
-points and floor), and only their partitions are replaced. Other areas' partitions are not
-touched.
+points and floor), and only their partitions are replaced. Other areas' rows stay as they are, and
+partitions without a changed area are not touched.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclefloor.operators.merge import overwrite_partitions, path_exists
+from cyclefloor.operators.merge import path_exists, read_live, replace_keys
 from cyclefloor.plans.gap import REPORT_SCHEMA, gap_report_frame
 from cyclefloor.plans.panel import PANEL_SCHEMA, panel_frame
 from cyclefloor.session import job_dir, new_run_id
@@ -58,10 +59,9 @@ class Inputs:
         return max(t for t in (row, pay, cat) if t is not None)
 
 
-def _write_state(spark: SparkSession, store: str, params: DataFrame, areas: DataFrame, cutoff) -> None:
+def _write_state(spark: SparkSession, store: str, params: DataFrame, cutoff) -> None:
     run, folder = new_version(f"{store}/state")
     params.write.parquet(f"{folder}/params")
-    areas.write.parquet(f"{folder}/areas")
     spark.createDataFrame([(cutoff,)], "cutoff TIMESTAMP_NTZ").write.parquet(f"{folder}/cutoff")
     commit(spark, f"{store}/state", run)
 
@@ -69,26 +69,27 @@ def _write_state(spark: SparkSession, store: str, params: DataFrame, areas: Data
 def _state(spark: SparkSession, store: str):
     folder = current_dir(spark, f"{store}/state")
     params = spark.read.schema(AREA_PARAMETERS).parquet(f"{folder}/params")
-    areas = spark.read.schema("area STRING").parquet(f"{folder}/areas")
     cutoff = spark.read.schema("cutoff TIMESTAMP_NTZ").parquet(f"{folder}/cutoff").first()[0]
-    return params, areas, cutoff
+    return params, cutoff
 
 
-def _write_areas(spark: SparkSession, store: str, panel: DataFrame, report: DataFrame) -> None:
-    overwrite_partitions(spark, panel.select("quarter", "urate", "area"), f"{store}/panel", ["area"])
-    overwrite_partitions(spark, report.select(*REPORT_COLUMNS), f"{store}/report", ["area"])
+def _replace_areas(
+    spark: SparkSession, store: str, panel: DataFrame, params: DataFrame, areas: DataFrame | None = None
+) -> None:
+    """Make ``panel`` and its gap report the stored rows of ``areas`` (default: those in the panel)."""
+    staged = f"{store}/staging/{new_run_id()}"
+    panel.select("area", "quarter", "urate").write.parquet(f"{staged}/panel")
+    panel = spark.read.schema(PANEL_SCHEMA).parquet(f"{staged}/panel")
+    gap_report_frame(panel, params).write.parquet(f"{staged}/report")
+    report = spark.read.schema(REPORT_SCHEMA).parquet(f"{staged}/report")
+    for name, rows in (("panel", panel), ("report", report)):
+        replace_keys(spark, rows, panel if areas is None else areas, f"{store}/{name}", ["area"], ["area"])
 
 
 def initial_refresh(spark: SparkSession, inputs: Inputs, store: str, cutoff) -> None:
     """Build every area from the given rows into an empty store, and record ``cutoff``."""
-    panel_path = f"{store}/panel"
-    panel_frame(inputs.observations, inputs.payloads, inputs.catalog).select(
-        "area", "quarter", "urate"
-    ).write.mode("errorifexists").partitionBy("area").parquet(panel_path)
-    panel = spark.read.schema(PANEL_SCHEMA).parquet(panel_path)
-    report = gap_report_frame(panel, inputs.params)
-    report.write.mode("errorifexists").partitionBy("area").parquet(f"{store}/report")
-    _write_state(spark, store, inputs.params, panel.select("area").distinct(), cutoff)
+    _replace_areas(spark, store, panel_frame(inputs.observations, inputs.payloads, inputs.catalog), inputs.params)
+    _write_state(spark, store, inputs.params, cutoff)
 
 
 def changed_areas(inputs: Inputs, cutoff, old_params: DataFrame) -> DataFrame:
@@ -122,31 +123,21 @@ def refresh_changed(spark: SparkSession, inputs: Inputs, store: str, cutoff) ->
 
     Returns the areas that were recomputed.
     """
-    old_params, old_areas, old_cutoff = _state(spark, store)
+    old_params, old_cutoff = _state(spark, store)
     changed = changed_areas(inputs, old_cutoff, old_params).cache()
     entries = latest_catalog(inputs.catalog).select("series_id", "area")
     feeding = entries.join(changed, "area", "left_semi").select("series_id")
     obs = inputs.observations.join(feeding, "series_id", "left_semi")
     pay = inputs.payloads.join(feeding, "series_id", "left_semi")
-    run = new_run_id()
-    staged = f"{store}/staging/{run}"
-    panel_frame(obs, pay, inputs.catalog).select("area", "quarter", "urate").join(
-        changed, "area", "left_semi"
-    ).write.parquet(f"{staged}/panel")
-    panel = spark.read.schema(PANEL_SCHEMA).parquet(f"{staged}/panel")
-    gap_report_frame(panel, inputs.params).write.parquet(f"{staged}/report")
-    report = spark.read.schema(REPORT_SCHEMA).parquet(f"{staged}/report")
-    _write_areas(spark, store, panel, report)
-    live = old_areas.join(changed, "area", "left_anti").unionByName(panel.select("area").distinct())
-    _write_state(spark, store, inputs.params, live, cutoff)
+    panel = panel_frame(obs, pay, inputs.catalog).join(changed, "area", "left_semi")
+    _replace_areas(spark, store, panel, inputs.params, changed)
+    _write_state(spark, store, inputs.params, cutoff)
     return changed
 
 
 def read_refreshed(spark: SparkSession, store: str) -> DataFrame:
-    """The stored report over the live areas."""
-    _, areas, _ = _state(spark, store)
-    report = spark.read.schema(REPORT_SCHEMA).parquet(f"{store}/report")
-    return report.join(areas, "area", "left_semi").select(*REPORT_COLUMNS)
+    """The stored report."""
+    return read_live(spark, f"{store}/report", REPORT_SCHEMA).select(*REPORT_COLUMNS)
 
 
 def default_cutoff(inputs: Inputs):

@@ -1,6 +1,7 @@
 """Incremental refresh and resumed runs give the same report as one full run."""
 
 import math
+import os
 
 import pytest
 
@@ -30,6 +31,8 @@ def full(spark, small):
 def test_refresh_of_changed_areas_equals_full_refresh(spark, small, full, scratch):
     got = refresh.refresh_changed_areas(spark, small, out=f"{scratch}/store")
     _same(_rows(got, full.columns), _rows(full, full.columns))
+    for table in ("panel", "report"):  # folders of buckets, not one for each area
+        assert {f.split("=")[0] for f in os.listdir(f"{scratch}/store/{table}") if "=" in f} == {"bucket"}
 
 
 def test_refresh_leaves_unchanged_areas_alone(spark, small, scratch):

@@ -5,8 +5,8 @@ month's neighbouring years. A second round repeats this with a smoother trend, t
 adjusted so far, and more years. Near the ends and around missing months a filter's other weights are
 scaled up to sum to one.
 
-Every filter is an average of rows at fixed distances in one window per series, so a series is shuffled and
-sorted once however many filters follow.
+Every filter is an average of rows at fixed distances in one window per series, so a series is shuffled once
+however many filters follow.
 """
 
 from __future__ import annotations
@@ -55,16 +55,20 @@ def moving_average(value: str, w: WindowSpec) -> Column:
     return F.when(F.count(value).over(outer) == 13, (F.sum(value).over(outer) + F.sum(value).over(inner)) / 24)
 
 
-def with_seasonal(rows: DataFrame, value: str, years: Sequence[int], out: str, w: WindowSpec) -> DataFrame:
+def with_seasonal(
+    rows: DataFrame, value: str, years: Sequence[int], out: str, w: WindowSpec, backwards: WindowSpec
+) -> DataFrame:
     """Add the seasonal pattern in ``value``, which averages zero over a year.
 
     Where a year around a month is incomplete, the level of the nearest month with a complete one is taken
-    away, of the earlier one if two are as near.
+    away, of the earlier one if two are as near. The months ahead are searched by ``backwards``, the window
+    in falling order, as running from the end visits each row once.
     """
     rows = rows.withColumn("_f", weighted(value, yearly(years), w)).withColumn("_m", moving_average("_f", w))
     known = F.when(F.col("_m").isNotNull(), F.struct("_t", "_m"))
-    before = F.last(known, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    after = F.first(known, ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
+    before, after = (
+        F.last(known, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)) for order in (w, backwards)
+    )
     rows = rows.withColumn("_before", before).withColumn("_after", after)
     earlier = F.col("_after").isNull() | (F.col("_t") - F.col("_before._t") <= F.col("_after._t") - F.col("_t"))
     level = F.when(earlier, F.col("_before._m")).otherwise(F.col("_after._m"))
@@ -80,14 +84,14 @@ def adjust(rows: DataFrame, value: str = "urate", keys: str | Sequence[str] = "a
     ks = _keys(keys)
     adjusted = f"{value}_sa"
     months = every_month(rows, value, ks, time).withColumn("_t", month_index(time))
-    w = Window.partitionBy(*ks).orderBy("_t")
+    w, backwards = (Window.partitionBy(*ks).orderBy(order) for order in ("_t", F.desc("_t")))
 
     def smooth(c: str) -> Column:
         return F.when(F.col(c).isNotNull(), weighted(c, TREND, w))
 
     months = months.withColumn("_x", F.col(value) - moving_average(value, w))
-    months = with_seasonal(months, "_x", FIRST_YEARS, "_s", w)
+    months = with_seasonal(months, "_x", FIRST_YEARS, "_s", w, backwards)
     months = months.withColumn("_x", F.col(value) - F.col("_s"))
     months = months.withColumn("_x", F.col(value) - smooth("_x"))
-    months = with_seasonal(months, "_x", SECOND_YEARS, "_s", w).withColumn(adjusted, F.col(value) - F.col("_s"))
+    months = with_seasonal(months, "_x", SECOND_YEARS, "_s", w, backwards).withColumn(adjusted, F.col(value) - F.col("_s"))
     return months.withColumn("trend", smooth(adjusted)).filter("_given").select(*rows.columns, "trend", adjusted)

@@ -91,3 +91,9 @@ def test_a_constant_passes_through(spark, series):
     before, after = adjusted(spark, series), adjusted(spark, series, 5.0)
     for k, values in before.items():
         assert same_numbers(after[k], [None if v is None else v + 5 for v in values]), k
+
+
+def test_no_window_starts_again_for_each_row(spark):
+    rows = spark.createDataFrame([("a", dt.date(2020, 1, 1), 1.0)], "area STRING, month_start DATE, urate DOUBLE")
+    plan = x11.adjust(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan

@@ -60,7 +60,7 @@ def resample_mean(spark: SparkSession, root: str) -> DataFrame:
 
 def resample_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Exact monthly means of the current values per area."""
-    current = ops.current_values(ops.clean_observations(_t(spark, root, "observations")), by_level=False)
+    current = ops.current_values(ops.clean_observations(_t(spark, root, "observations")))
     mapped = ops.map_to_areas(current, latest_catalog(_t(spark, root, "series_catalog")))
     return ops.resample_mean(mapped, "month").select("area", "month_start", "urate", "n_values")
 

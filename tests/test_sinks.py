@@ -1,5 +1,6 @@
 """The report CSV reads back to the same values, infinities and nulls included."""
 
+import glob
 import math
 import os
 
@@ -63,3 +64,12 @@ def test_area_without_a_complete_row_has_empty_outputs(spark, scratch):
     assert read_report_csv(spark, f"{scratch}/csv/area=no*").count() == 0
     assert read_report_csv(spark, f"{scratch}/csv/area=*").count() == 3
     assert spark.read.schema(SCHEMA).parquet(f"{scratch}/pq/area=no*").count() == 0
+
+
+def test_outputs_of_few_rows_are_still_shared_by_tasks(spark, scratch):
+    rows = [(f"area {i}", *ROWS[0][1:]) for i in range(40)]
+    write_by_key(spark.createDataFrame(rows, SCHEMA), f"{scratch}/pq", f"{scratch}/csv")
+    for folder in ("pq", "csv"):
+        files = glob.glob(f"{scratch}/{folder}/area=*/part-*")
+        assert len(files) == 40
+        assert len({os.path.basename(f).split("-")[1] for f in files}) > 1

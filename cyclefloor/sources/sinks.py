@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclefloor.session import new_run_id
+from cyclefloor.session import materialize, new_run_id
 
 # Gap report columns as written to CSV: the key is named ``country`` and flags are written as 0.0/1.0.
 CSV_REPORT_COLUMNS = [
@@ -90,12 +90,13 @@ def report_for_csv(report: DataFrame, key: str = "area") -> DataFrame:
 def write_report_csv(report: DataFrame, path: str, key: str = "area", single_file: bool = True) -> None:
     """The combined report as CSV with a header; null as an empty field.
 
-    ``single_file`` gathers the rows into one file in key and quarter order, as a dashboard expects;
-    the rows are then written by one task, which suits a report of one row per area and quarter.
+    ``single_file`` gathers the rows into one file in key and quarter order, as a dashboard expects.
+    They are sorted in many tasks and saved; one task then copies them to the file in that order, row by
+    row, so it needs little memory however long the report is.
     """
     out = report_for_csv(report, key)
     if single_file:
-        out = out.repartition(1).sortWithinPartitions("country", "quarter")
+        out = materialize(out.orderBy("country", "quarter")).coalesce(1)
     (
         out.write.mode("errorifexists")
         .option("header", True)

@@ -3,8 +3,11 @@
 import glob
 import math
 import os
+import random
 
 from cyclefloor.plans.gap import export_by_key, report_from_tables
+from cyclefloor.session import materialize
+from cyclefloor.sources import sinks
 from cyclefloor.sources.sinks import read_report_csv, write_by_key, write_report_csv
 
 SCHEMA = (
@@ -73,3 +76,14 @@ def test_outputs_of_few_rows_are_still_shared_by_tasks(spark, scratch):
         files = glob.glob(f"{scratch}/{folder}/area=*/part-*")
         assert len(files) == 40
         assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
+
+
+def test_single_csv_is_sorted_before_the_task_that_writes_it(spark, scratch, monkeypatch):
+    saved = []
+    monkeypatch.setattr(sinks, "materialize", lambda df: saved.append(materialize(df)) or saved[-1])
+    rows = [(f"{i:03}", *ROWS[0][1:]) for i in random.Random(5).sample(range(500), 500)]
+    write_report_csv(spark.createDataFrame(rows, SCHEMA), f"{scratch}/report.csv")
+    (file,) = glob.glob(f"{scratch}/report.csv/part-*")
+    with open(file) as f:
+        assert [line.split(",")[0] for line in f][1:] == [f"{i:03}" for i in range(500)]
+    assert len(saved) == 1

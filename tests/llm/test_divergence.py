@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from cyclefloor.llm import divergence
@@ -74,3 +75,17 @@ def test_shares_of_large_counts_are_exact(spark):
     n, total, terms = 10**15, 10**17, 12_345
     row = spark.createDataFrame([(n, total, terms)], "n long, total long, terms long")
     assert divergence.shares(row).first().p == 1 + 10**9 * (n + 2) // (total + 2 * terms)
+
+
+def test_repeated_terms_are_counted_before_they_are_moved():
+    texts = ["often Often"] * 500 + ["some"] * 9 + ["one"]
+    batch = pa.record_batch({"lang": ["en"] * 510, "source": ["s", "t"] * 255, "text": texts})
+    (found,) = map(divergence.documents_of_terms, divergence.split_terms(batch))
+    assert dict(zip(*found.to_pydict().values())) == {"en:often": 500, "en:some": 9, "en:one": 1}
+    counts, places = Counter(), 0
+    for part in divergence.count_by_source([batch]):
+        for row in part.to_pylist():
+            places += len(row["terms"])
+            counts.update({(row["source"], term): row["times"] for term in row["terms"]})
+    assert counts == {("s", "en:often"): 500, ("t", "en:often"): 500, ("s", "en:some"): 5, ("t", "en:some"): 4, ("t", "en:one"): 1}
+    assert places < 20

@@ -29,7 +29,7 @@ from cyclefloor.operators.turning_points import flag_turning_points as scan_flag
 from cyclefloor.operators.turning_points import turning_point_rows
 from cyclefloor.session import job_dir, materialize
 from cyclefloor.sources.parameters import attach_parameters
-from cyclefloor.sources.sinks import commit, new_version, write_parquet
+from cyclefloor.sources.sinks import commit, new_version, one_file_per_key
 from cyclefloor.sources.tables import read_table
 
 MEASURES = ("urate", "ln_lforce", "ln_nks")
@@ -338,7 +338,7 @@ def multi_measure_gap_report(spark: SparkSession, root: str, out: str | None = N
     """Gap report for every measure; written as Parquet partitioned by area and read back."""
     out = out or job_dir(spark, "multi_measure_gap_report")
     run, folder = new_version(out)
-    write_parquet(multi_measure_gap_frame(spark, root), folder, partition_by=["area"])
+    one_file_per_key(multi_measure_gap_frame(spark, root), "area", "measure", "quarter").parquet(folder)
     commit(spark, out, run)
     back = spark.read.schema(
         "quarter STRING, measure STRING, level DOUBLE, peak INT, trough INT, floor DOUBLE, "

@@ -9,7 +9,7 @@ overwrite instead, which replaces only the partitions being written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cyclefloor.session import materialize, new_run_id
@@ -139,32 +139,28 @@ def read_report_csv(spark: SparkSession, path: str, key: str = "area") -> DataFr
     )
 
 
+def one_file_per_key(rows: DataFrame, key: str, *order: str) -> DataFrameWriter:
+    """A writer that gives each key's folder one file, in the given order.
+
+    The work grows with the number of files more than with their size. So it is shared by all shuffle
+    partitions, even if the rows would fit in few, and each task moves its own files into place.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered = rows.repartition(tasks, key).sortWithinPartitions(key, *order)
+    moved_by_tasks = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+    return clustered.write.mode("errorifexists").options(**moved_by_tasks).partitionBy(key)
+
+
 def write_by_key(report: DataFrame, parquet_path: str, csv_path: str, key: str = "area") -> None:
     """One Parquet and one CSV output per key, rows with any null dropped, sorted by quarter.
 
-    Rows are clustered by key, so each key's folder holds one file written in quarter order. The work
-    grows with the number of files more than with their size. So it is shared by all shuffle partitions,
-    even if the rows would fit in few, and each task moves its own files into place. A key without any
-    complete row gets a Parquet folder without rows and a CSV of the header alone. ``report`` is read
-    several times and should be stored.
+    A key without any complete row gets a Parquet folder without rows and a CSV of the header alone.
+    ``report`` is read several times and should be stored.
     """
-    spark = report.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    moved_by_tasks = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
     complete = report.dropna()
-    clustered = complete.repartition(tasks, key).sortWithinPartitions(key, "quarter")
-    clustered.write.mode("errorifexists").options(**moved_by_tasks).partitionBy(key).parquet(parquet_path)
-    (
-        report_for_csv(complete, key)
-        .withColumn(key, F.col("country"))
-        .repartition(tasks, key)
-        .sortWithinPartitions(key, "quarter")
-        .write.mode("errorifexists")
-        .options(**moved_by_tasks)
-        .partitionBy(key)
-        .option("header", True)
-        .csv(csv_path)
-    )
+    one_file_per_key(complete, key, "quarter").parquet(parquet_path)
+    rows = report_for_csv(complete, key).withColumn(key, F.col("country"))
+    one_file_per_key(rows, key, "quarter").option("header", True).csv(csv_path)
     keys = report.select(key).distinct().filter(F.col(key).isNotNull())
     empty = keys.join(complete.select(key).distinct(), key, "left_anti")
     header = F.lit(",".join(report_for_csv(report, key).columns))

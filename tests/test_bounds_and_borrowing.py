@@ -109,6 +109,11 @@ def test_report_of_several_measures(spark, small):
         assert_close([r.gap for r in rows], [None if f is None else r.level - f for r, f in zip(rows, floor)])
 
 
+def test_report_of_several_measures_has_one_file_per_area(spark, small, tmp_path):
+    report = quarterly.multi_measure_gap_report(spark, small, out=str(tmp_path))
+    assert len(report.inputFiles()) == report.select("area").distinct().count()
+
+
 def test_borrowed_labour_force_floors_follow_their_peaks(spark, small):
     areas = defaultdict(list)
     for r in quarterly.borrow_peaks(spark, small).orderBy("area", quarter_start_from_label("quarter")).collect():

@@ -86,9 +86,12 @@ def quarantine_observations(obs: DataFrame) -> DataFrame:
 def dedupe_observations(obs: DataFrame) -> DataFrame:
     """One row per distinct delivery (loaded_at aside): earliest ``loaded_at`` and ``copies``.
 
-    Grouping treats null as equal to null and compares strings exactly.
+    Grouping treats null as equal to null and compares strings exactly. Most deliveries are distinct, so
+    rows are brought together before they are grouped: grouping them where they are read would keep nearly
+    all rows of a file in one task's memory.
     """
-    return obs.groupBy("series_id", "date", "value", "realtime_start", "realtime_end").agg(
+    delivery = ["series_id", "date", "value", "realtime_start", "realtime_end"]
+    return obs.repartition(*delivery).groupBy(*delivery).agg(
         F.min("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("copies")
     )
 

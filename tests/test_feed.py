@@ -3,7 +3,7 @@
 import datetime as dt
 
 from cyclefloor.sources import payloads
-from cyclefloor.operators.observations import clean_observations, current_values, quarantine_observations
+from cyclefloor.operators.observations import clean_observations, current_values, dedupe_observations, quarantine_observations
 
 T0 = dt.datetime(2020, 1, 1)
 SCHEMA = "series_id STRING, date STRING, value STRING, realtime_start STRING, realtime_end STRING, loaded_at TIMESTAMP_NTZ"
@@ -92,3 +92,12 @@ def test_odd_payload_bodies(spark):
         12: ("bad_json", None, None),
         13: (None, 1, 0),
     }
+
+
+def test_deliveries_are_brought_together_before_they_are_grouped(spark):
+    later = dt.datetime(2020, 1, 2)
+    one = ("S", "2020-01-01", None, "2020-02-01", "9999-12-31")
+    found = dedupe_observations(_rows(spark, [(*one, later), (*one, T0), ("S", "2020-01-01", "", *one[3:], T0)]))
+    assert sorted((r.value, r.loaded_at, r.copies) for r in found.fillna("null", "value").collect()) == [("", T0, 1), ("null", T0, 2)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Exchange" in plan.rsplit("Aggregate", 1)[1]

@@ -35,6 +35,14 @@ def test_pieces_are_forgotten_beyond_the_bound(texts):
     encoder.remembered = before
 
 
+def test_words_and_the_punctuation_behind_them_are_encoded_apart():
+    definition = pieces.read_definition(tokenizer_file("word_bpe_49k.json"))
+    encoder, plain = pieces.WordEncoder(Tokenizer.from_str(definition)), Tokenizer.from_str(definition)
+    text = "Word$$$ word \u00c9t\u00e9... it's 'S don't' x<|endoftext|>. <|EndOfText|> na\u00efve\u201d. e\u0301, 3.14! ' \u00d7,"
+    assert encoder.encode([text.encode(), b""]) == [pieces.token_bytes(plain.encode(text, add_special_tokens=False)), b""]
+    assert b"word" in encoder.known and b"$$$" in encoder.known
+
+
 def test_packing_keeps_every_token_once_and_fills_sequences(docs, odd_documents):
     path = tokenizer_file("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)

@@ -5,9 +5,9 @@ only in ``loaded_at``, revisions with a later ``realtime_start``, and junk. Thes
 rows, set the invalid ones aside with a reason, and reduce the rest to the value that was current
 (or current as of a past date) per series and date.
 
-Reductions are aggregates keyed by ``(series_id, date)``: partial aggregation collapses repeated
-vintages map-side, and the key is fine-grained enough that even a series holding a large share of
-all rows spreads over many tasks.
+The rows of a series and quarter are brought together once. The choice per ``(series_id, date)`` and
+the sums of the quarter then need no further shuffle, and even a series holding a large share of all
+rows spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ from cyclefloor.functions.periods import month_start, quarter_start
 # Why a row cannot be used, in the order the checks apply.
 BAD_DATE = "bad_date"
 BAD_VALUE = "bad_value"
+# What one observation is of; the quarter follows from the date.
+OBSERVATION = ["series_id", "quarter_start", "obs_date"]
 
 
 def with_reason(obs: DataFrame, date: str = "date", value: str = "value") -> DataFrame:
@@ -96,22 +98,26 @@ def dedupe_observations(obs: DataFrame) -> DataFrame:
     )
 
 
+def by_quarter(rows: DataFrame) -> DataFrame:
+    """The rows with those of each series and quarter in one partition."""
+    return rows.repartition("series_id", "quarter_start")
+
+
 def current_values(clean: DataFrame, as_of=None) -> DataFrame:
     """The value current per ``(series_id, obs_date)``: latest ``realtime_start``, ties broken by
     the latest ``loaded_at``, then the larger level.
 
     With ``as_of`` (a date or ISO string), rows published after it are invisible, giving the value
     current on that day. The winner is chosen by one aggregate over a struct whose leading fields
-    are the ordering keys; each column crosses the shuffle once.
+    are the ordering keys. Most dates have one row, so rows are moved before they are grouped, which
+    sorts them once instead of twice.
     """
     rows = clean
     if as_of is not None:
         rows = rows.filter(F.col("realtime_start") <= F.to_date(F.lit(str(as_of))))
     columns = ["realtime_start", "loaded_at", "level", "exact"]
-    current = rows.groupBy("series_id", "obs_date").agg(F.max(F.struct(*columns)).alias("_best"))
-    return current.select(
-        "series_id", "obs_date", quarter_start("obs_date").alias("quarter_start"), *[f"_best.{c}" for c in columns]
-    )
+    current = by_quarter(rows).groupBy(*OBSERVATION).agg(F.max(F.struct(*columns)).alias("_best"))
+    return current.select("series_id", "obs_date", "quarter_start", *[f"_best.{c}" for c in columns])
 
 
 def values_on_dates(clean: DataFrame, dates: Mapping[str, str]) -> DataFrame:
@@ -125,12 +131,12 @@ def values_on_dates(clean: DataFrame, dates: Mapping[str, str]) -> DataFrame:
     best = [F.max(F.when(published <= F.to_date(F.lit(day)), newest)).alias(name) for name, day in dates.items()]
     each = F.array(*[F.struct(F.lit(name).alias("vintage"), F.col(f"`{name}`.value").alias("value")) for name in dates])
     return (
-        clean.filter(published <= F.to_date(F.lit(max(dates.values()))))
-        .groupBy("series_id", "obs_date")
+        by_quarter(clean.filter(published <= F.to_date(F.lit(max(dates.values())))))
+        .groupBy(*OBSERVATION)
         .agg(*best)
-        .select("series_id", "obs_date", F.explode(each).alias("v"))
+        .select(*OBSERVATION, F.explode(each).alias("v"))
         .filter(F.col("v.value").isNotNull())
-        .select("v.vintage", "series_id", "obs_date", *[F.col(f"v.value.{c}").alias(c) for c in payload])
+        .select("v.vintage", *OBSERVATION, *[F.col(f"v.value.{c}").alias(c) for c in payload])
     )
 
 
@@ -140,16 +146,24 @@ def map_to_areas(rows: DataFrame, catalog_latest: DataFrame) -> DataFrame:
 
 
 def quarterly_area_means(rows: DataFrame, catalog_latest: DataFrame) -> DataFrame:
-    """:func:`resample_mean` per area and quarter, of rows that only know their series and repeat a lot.
+    """:func:`resample_mean` per area and quarter, of rows that only know their series.
 
     Each series is reduced to sums per quarter before it meets the catalog, so the join does not grow
     with the number of rows, and a series holding a large share of them is summed in many tasks.
     """
-    levels = rows.filter(F.col("level").isNotNull())
-    sums = exact_sums(levels, ["series_id", quarter_start("obs_date").alias("quarter_start")], "exact")
+    return means_of_areas(quarterly_sums(rows), catalog_latest)
+
+
+def quarterly_sums(rows: DataFrame, *keys: str) -> DataFrame:
+    """Exact sums of the levels per ``keys``, series and quarter, for :func:`means_of_areas`."""
+    return exact_sums(rows.filter(F.col("level").isNotNull()), [*keys, "series_id", "quarter_start"], "exact")
+
+
+def means_of_areas(sums: DataFrame, catalog_latest: DataFrame, *keys: str) -> DataFrame:
+    """``keys, area, quarter_start, urate, n_values`` from the :func:`quarterly_sums` of series."""
     return (
         map_to_areas(sums, catalog_latest)
-        .groupBy("area", "quarter_start")
+        .groupBy(*keys, "area", "quarter_start")
         .agg(mean_of_sums().alias("urate"), F.sum("n").alias("n_values"))
     )
 
@@ -183,8 +197,10 @@ __all__ = [
     "dedupe_observations",
     "is_missing",
     "map_to_areas",
+    "means_of_areas",
     "quarantine_observations",
     "quarterly_area_means",
+    "quarterly_sums",
     "resample_mean",
     "values_on_dates",
     "with_reason",

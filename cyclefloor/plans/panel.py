@@ -3,10 +3,9 @@ unemployment-rate panel per area.
 
 Plan: the feed is typed and cleaned (invalid rows go to a quarantine), reduced to the current
 vintage per ``(series_id, date)`` by one aggregate, and joined with the payload observations of each
-series' latest usable fetch. Series map to areas through their latest catalog entry (a small
-per-series table; AQE broadcasts it when its measured size allows). The exact mean per area and
-quarter is one more aggregate with map-side partial sums, so a series holding a large share of the
-rows is summed in parallel before its groups meet.
+series' latest usable fetch. Each series is summed per quarter where its values were chosen. The sums
+then map to areas through the series' latest catalog entry (a small per-series table; AQE broadcasts
+it when its measured size allows) and give the exact mean per area and quarter.
 """
 
 from __future__ import annotations
@@ -20,9 +19,9 @@ from cyclefloor.functions.periods import quarter_label
 from cyclefloor.operators.observations import (
     clean_observations,
     current_values,
-    map_to_areas,
+    means_of_areas,
     quarantine_observations,
-    resample_mean,
+    quarterly_sums,
     values_on_dates,
 )
 from cyclefloor.session import job_dir, materialize
@@ -47,9 +46,13 @@ def payload_values(payloads: DataFrame, checked: DataFrame | None = None) -> Dat
 
 def panel_from_values(values: DataFrame, catalog: DataFrame) -> DataFrame:
     """``area, quarter, urate`` (with ``quarter_start``) from typed values of several series."""
-    mapped = map_to_areas(values, latest_catalog(catalog))
-    return resample_mean(mapped, "quarter").select(
-        "area", quarter_label("quarter_start").alias("quarter"), "urate", "quarter_start"
+    return panel_from_sums(quarterly_sums(values), catalog)
+
+
+def panel_from_sums(sums: DataFrame, catalog: DataFrame, *keys: str) -> DataFrame:
+    """The same from sums per series and quarter, for each of ``keys``."""
+    return means_of_areas(sums, latest_catalog(catalog), *keys).select(
+        *keys, "area", quarter_label("quarter_start").alias("quarter"), "urate", "quarter_start"
     )
 
 
@@ -60,11 +63,10 @@ def panel_frame(
 
     ``checked``: the stored checks of the payloads, if there are any.
     """
-    cols = ["series_id", "obs_date", "level", "exact"]
-    values = feed_values(observations).select(*cols)
+    sums = quarterly_sums(feed_values(observations))
     if payloads is not None:
-        values = values.unionByName(payload_values(payloads, checked).select(*cols))
-    return panel_from_values(values, catalog)
+        sums = sums.unionByName(quarterly_sums(payload_values(payloads, checked)))
+    return panel_from_sums(sums, catalog)
 
 
 def vintage_panel(observations: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
@@ -75,10 +77,7 @@ def vintage_panel(observations: DataFrame, catalog: DataFrame, as_of) -> DataFra
 def vintage_panels(observations: DataFrame, catalog: DataFrame, dates: Mapping[str, str]) -> DataFrame:
     """:func:`vintage_panel` of several named dates, told apart by ``vintage``; the feed is read once."""
     values = values_on_dates(clean_observations(observations), dates)
-    mapped = map_to_areas(values, latest_catalog(catalog))
-    return resample_mean(mapped, "quarter", ("vintage", "area")).select(
-        "vintage", "area", quarter_label("quarter_start").alias("quarter"), "urate", "quarter_start"
-    )
+    return panel_from_sums(quarterly_sums(values, "vintage"), catalog, "vintage")
 
 
 def write_panel(spark: SparkSession, panel: DataFrame, base: str) -> str:

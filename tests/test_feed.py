@@ -4,6 +4,7 @@ import datetime as dt
 
 from cyclefloor.sources import payloads
 from cyclefloor.operators.observations import clean_observations, current_values, dedupe_observations, quarantine_observations
+from cyclefloor.operators.observations import quarterly_sums, values_on_dates
 
 T0 = dt.datetime(2020, 1, 1)
 SCHEMA = "series_id STRING, date STRING, value STRING, realtime_start STRING, realtime_end STRING, loaded_at TIMESTAMP_NTZ"
@@ -101,3 +102,18 @@ def test_deliveries_are_brought_together_before_they_are_grouped(spark):
     assert sorted((r.value, r.loaded_at, r.copies) for r in found.fillna("null", "value").collect()) == [("", T0, 1), ("null", T0, 2)]
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert "Exchange" in plan.rsplit("Aggregate", 1)[1]
+
+
+def test_values_are_chosen_and_summed_after_one_shuffle(spark):
+    rows = [
+        ("S", "2020-01-01", "4.0", "2020-02-01", "2020-03-01", T0),
+        ("S", "2020-01-01", "4.5", "2020-03-01", "9999-12-31", T0),
+        ("S", "2020-02-01", "5.0", "2020-03-01", "9999-12-31", T0),
+    ]
+    clean = clean_observations(_rows(spark, rows))
+    current = quarterly_sums(current_values(clean))
+    dated = quarterly_sums(values_on_dates(clean, {"old": "2020-02-15", "new": "2020-03-15"}), "vintage")
+    assert [(float(r.plain), r.n) for r in current.collect()] == [(9.5, 2)]
+    assert sorted((r.vintage, float(r.plain), r.n) for r in dated.collect()) == [("new", 9.5, 2), ("old", 4.0, 1)]
+    for sums in (current, dated):
+        assert sums._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange") == 1

@@ -69,6 +69,32 @@ def test_area_without_a_complete_row_has_empty_outputs(spark, scratch):
     assert spark.read.schema(SCHEMA).parquet(f"{scratch}/pq/area=no*").count() == 0
 
 
+def test_files_by_area_are_the_same_on_a_disk_and_in_a_store(spark, scratch):
+    odd = ["no peak: 1", "50% é/ü", "a,b \"c\"", "x={y}^[z]\n"]
+    rows = [*ROWS, (odd[0], "2000Q1", None, None, 5.0, None, 0, 0), *[(a, *ROWS[3][1:]) for a in odd[1:]]]
+    rows.append(("a", "2000Q3", 1e-5, float("nan"), 1e20, 1.0, 0, 0))
+    report = spark.createDataFrame(rows, SCHEMA)
+    sinks.write_by_key_to_disk(report, f"{scratch}/disk/pq", f"{scratch}/disk/csv", "area")
+    sinks.write_by_key_to_store(report, f"{scratch}/store/pq", f"{scratch}/store/csv", "area")
+
+    def texts(place):
+        files = glob.glob(f"{scratch}/{place}/csv/area=*/part-*")
+        return {os.path.basename(os.path.dirname(f)): open(f, newline="").read() for f in files}
+
+    assert texts("disk") == texts("store")
+    assert len(texts("disk")) == 6
+    stored = [sorted(map(repr, spark.read.schema(SCHEMA).parquet(f"{scratch}/{p}/pq").collect())) for p in ("disk", "store")]
+    assert stored[0] == stored[1]
+    assert len(stored[0]) == 6
+
+
+def test_files_on_a_disk_are_written_in_one_pass_over_the_report(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "one_file_per_key", None)  # Spark's writer, which starts a process for each file
+    write_by_key(spark.createDataFrame(ROWS, SCHEMA), f"file://{scratch}/pq", f"file://{scratch}/csv")
+    for folder, end in (("pq", "parquet"), ("csv", "csv")):
+        assert len(glob.glob(f"{scratch}/{folder}/area=*/part-*.{end}")) == 2
+
+
 def test_outputs_of_few_rows_are_still_shared_by_tasks(spark, scratch):
     rows = [(f"area {i}", *ROWS[0][1:]) for i in range(40)]
     write_by_key(spark.createDataFrame(rows, SCHEMA), f"{scratch}/pq", f"{scratch}/csv")

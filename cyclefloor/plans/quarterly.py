@@ -12,7 +12,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cyclefloor.functions.periods import quarter_label
+from cyclefloor.functions.periods import canonical_quarter, quarter_label
 from cyclefloor.operators import asymmetry, cycles
 from cyclefloor.operators.floor import borrowed_floor, date_and_floor, floor_from_peaks, gap_columns
 from cyclefloor.operators.interpolation import clamp, edge_slopes as chord_slopes, fill_floor
@@ -300,16 +300,18 @@ def _measure_floors(spark: SparkSession, root: str, trim: bool, borrow: bool,
 def multi_measure_floor(spark: SparkSession, root: str) -> DataFrame:
     """Floors of urate, ln_lforce and ln_nks per area and quarter, each measure dated on its own.
 
-    Quarters in which every measure is missing stay, with null floors."""
+    Quarters in which every measure is missing stay, with null floors. A measure's columns are taken as one
+    struct: Spark then sorts the rows, which needs far less memory than a hash table of all quarters."""
     f = _measure_floors(spark, root, trim=False, borrow=False)
     wide = f.groupBy("area", "quarter").pivot("measure", list(MEASURES)).agg(
-        F.first("floor").alias("ceiling"), F.first("peak").alias("peak")
+        F.first(F.struct("floor", "peak"))
     )
-    quarters = distinct_quarterly_rows(read_table(spark, root, "quarterly_measures")).select("area", "quarter").distinct()
+    rows = read_table(spark, root, "quarterly_measures")
+    quarters = rows.select("area", canonical_quarter("quarter").alias("quarter")).distinct()
     return quarters.join(wide, ["area", "quarter"], "left").select(
         "area", "quarter",
-        *[F.col(f"{m}_ceiling") for m in MEASURES],
-        *[F.col(f"{m}_peak").cast("int").alias(f"{m}_peak") for m in MEASURES],
+        *[F.col(f"{m}.floor").alias(f"{m}_ceiling") for m in MEASURES],
+        *[F.col(f"{m}.peak").cast("int").alias(f"{m}_peak") for m in MEASURES],
     )
 
 
@@ -353,7 +355,6 @@ def excess_unemployed(spark: SparkSession, root: str) -> DataFrame:
     ``slack_rate`` is their share of the labour force, in percent. Areas without a gap or without a
     known labour force in a quarter are left out of it.
     """
-    from cyclefloor.functions.periods import canonical_quarter
 
     def of(measure: str, column: str) -> Column:
         return F.max(F.when(F.col("measure") == measure, F.col(column)))
@@ -384,7 +385,7 @@ def exclude_keys(spark: SparkSession, root: str, excluded: Sequence[str] = ()) -
 
 def quarter_labels(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct label with its quarter's first day and canonical spelling."""
-    from cyclefloor.functions.periods import canonical_quarter, quarter_start_from_label
+    from cyclefloor.functions.periods import quarter_start_from_label
 
     labels = read_table(spark, root, "quarterly_measures").select("quarter").distinct()
     return labels.select(

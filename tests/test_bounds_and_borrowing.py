@@ -1,5 +1,6 @@
 """Bounds, borrowed peaks and stacked feeds against plain-Python versions."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -144,3 +145,9 @@ def test_active_series_are_within_a_few_percent(spark, small):
     assert {y: r.n_rows for y, r in got.items()} == rows
     for year, r in got.items():
         assert abs(r.n_series - len(active[year])) <= max(1, 0.05 * len(active[year]))
+
+
+def test_floors_of_several_measures_are_not_held_in_a_hash_table(spark, small):
+    plan = quarterly.multi_measure_floor(spark, small)._jdf.queryExecution().executedPlan().toString()
+    by_quarter = re.findall(r"(\w+)\(keys?=\[area#\d+, quarter#\d+[^\]]*\], functions=\[[^\n]*first\(", plan)
+    assert by_quarter and set(by_quarter) == {"SortAggregate"}
